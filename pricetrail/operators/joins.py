@@ -1,0 +1,23 @@
+"""Join helpers: a broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every executor (rows); beyond it a shuffle join is used.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when df holds at most max_rows rows; reads no more than max_rows + 1 rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark df for broadcast when its row count is proven to be within max_rows.
+
+    Otherwise df is returned unchanged and Spark plans a shuffle join (with AQE skew
+    splitting), so the broadcast never grows with the data.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
