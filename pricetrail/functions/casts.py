@@ -76,7 +76,7 @@ def utc_date(ts) -> Column:
 def parse_day(c) -> Column:
     """Parse 'yyyy-MM-dd' text; anything else gives NULL."""
     t = trimmed(c)
-    return F.when(t.rlike(DAY_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DAY_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def format_day(c) -> Column:
