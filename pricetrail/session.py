@@ -52,3 +52,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
+
