@@ -87,7 +87,7 @@ def test_repair_rewrites_in_place(spark, sf001, workdir):
     conflicts = load.repair_warehouse_at(spark, target.path)
     after = spark.read.parquet(target.path)
     assert rows_of_spark(after) == expected
-    assert conflicts.count() == after.groupBy("deal_id", "date").count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert conflicts.count() == (after.groupBy("deal_id", "date").count().where("count > 1").agg(F.sum("count")).first()[0] or 0)
     assert not [p for p in os.listdir(workdir) if "staging" in p]
 
 
