@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import intervals, offers, pricing, snapshot, stores
+from pricetrail.operators import intervals, offers, pricing, sketches, snapshot, stores
 from pricetrail.operators.enrich import price_facts as _price_facts
 from pricetrail.sources import tables
 
@@ -119,3 +119,15 @@ def store_share_of_offers(spark, root):
 
 def store_overlap(spark, root):
     return stores.store_overlap(_offers(spark, root))
+
+
+def approx_distinct_deals_per_store(spark, root):
+    return sketches.approx_distinct_deals_per_store(tables.deal_feed(spark, root))
+
+
+def approx_price_quantiles(spark, root):
+    return sketches.approx_price_quantiles(_offers(spark, root))
+
+
+def frequent_games(spark, root):
+    return sketches.frequent_games(_offers(spark, root))
