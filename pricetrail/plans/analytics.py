@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import intervals, offers, pricing, sketches, snapshot, stores
+from pricetrail.operators import identity, intervals, offers, pricing, sketches, snapshot, stores
 from pricetrail.operators.enrich import price_facts as _price_facts
 from pricetrail.sources import tables
 
@@ -131,3 +131,15 @@ def approx_price_quantiles(spark, root):
 
 def frequent_games(spark, root):
     return sketches.frequent_games(_offers(spark, root))
+
+
+def similar_titles(spark, root):
+    return identity.similar_titles(tables.game_lookups(spark, root))
+
+
+def game_identity_clusters(spark, root):
+    return identity.game_identity_clusters(tables.game_lookups(spark, root))
+
+
+def current_game_catalog(spark, root):
+    return identity.current_game_catalog(tables.game_lookups(spark, root))

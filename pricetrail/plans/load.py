@@ -95,3 +95,23 @@ def dedupe_history_to(legacy: DataFrame, path: str) -> DataFrame:
     """Write the text history with one copy of each repeated row; return the removed extras."""
     legacy.distinct().write.mode("overwrite").parquet(path)
     return quality.history_duplicates(legacy)
+
+
+def merge_game_catalog_at(spark: SparkSession, new_lookups: DataFrame, path: str) -> DataFrame:
+    """Merge the catalog of newly captured lookup days into the catalog table at `path`.
+
+    Changed games are updated and new ones added; a missing table starts empty.
+    """
+    from pricetrail.operators.identity import current_game_catalog, merge_catalog
+
+    batch = current_game_catalog(new_lookups)
+    try:
+        current = spark.read.parquet(path)
+        current.schema
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+        batch.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    _swap_in(spark, merge_catalog(current, batch), path)
+    return spark.read.parquet(path)
