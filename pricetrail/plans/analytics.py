@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import identity, intervals, offers, pricing, sketches, snapshot, stores
+from pricetrail.operators import forecast, identity, intervals, offers, pricing, sketches, snapshot, stores
 from pricetrail.operators.enrich import price_facts as _price_facts
 from pricetrail.sources import tables
 
@@ -143,3 +143,13 @@ def game_identity_clusters(spark, root):
 
 def current_game_catalog(spark, root):
     return identity.current_game_catalog(tables.game_lookups(spark, root))
+
+
+def next_sale_forecast(spark, root):
+    from pricetrail.operators.history import import_legacy_history
+
+    return forecast.next_sale_forecast(
+        _offers(spark, root),
+        import_legacy_history(tables.price_history(spark, root)),
+        snapshot.game_dimension(tables.game_lookups(spark, root)),
+    )
