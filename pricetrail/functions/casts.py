@@ -62,7 +62,7 @@ def is_plain_integer(c) -> Column:
 
 
 def epoch_to_date(c) -> Column:
-    """UTC calendar date of epoch seconds (0 gives 1970-01-01), exact integer arithmetic."""
+    """UTC calendar date of epoch seconds (0 gives 1970-01-01), floor division by whole days."""
     s = _col(c).try_cast("bigint")
     days = ((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).try_cast("int")
     return F.date_from_unix_date(days)

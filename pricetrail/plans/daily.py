@@ -58,12 +58,14 @@ def daily_run_at(spark: SparkSession, day: dt.date, responses: DataFrame, feed_t
     written = {r[2] for r in summary if r[3] == "written"}
     good = capture.counted_responses(todays).where(F.col("good")).drop("n", "good", "day", "latest_at")
     deals, lookups, stores = feed_tables
-    if "deals" in written:
+    # A day joins the history only once all three entities were captured; an incomplete
+    # day is left for a later rerun of that day (its deals never pass the watermark alone).
+    complete = set(feed.ENTITIES) <= written
+    if complete:
         deals = deals.unionByName(feed.deal_feed_rows(good))
-    if "games" in written:
         lookups = lookups.unionByName(feed.game_lookup_rows(good))
-    if "stores" in written:
         stores = stores.unionByName(feed.store_catalog_rows(good))
+    summary.append((day, "capture", "day", "complete" if complete else "incomplete", None))
 
     before = set(history_store.committed_days(spark, paths["history"]))
     hist = refresh.refresh_history_at(spark, paths["history"], deals, lookups, stores)
