@@ -90,3 +90,22 @@ def capture_snapshots_to(responses: DataFrame, snapshot_root: str, days=None) ->
 def capture_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Unpack every captured day of feed answers into snapshots under a fresh work folder."""
     return capture_snapshots_to(tables.feed_responses(spark, root), scratch_path(spark, "snapshots"))
+
+
+def capture_day(spark: SparkSession, fetch, snapshot_root: str, pages: int = 1, persist_to: str | None = None) -> DataFrame:
+    """Capture one day through `fetch`: deals pages, the games they mention, the store list.
+
+    The answers are written once (to `persist_to`, or a fresh work folder) before anything
+    reads them again, so no request is repeated by a later action; then the day's
+    snapshots are written. Returns the snapshot status rows.
+    """
+    from pricetrail.sources import fetching
+
+    answers_path = persist_to or scratch_path(spark, "answers")
+    deals = fetching.paged_source(spark, fetch, pages)
+    deals.write.mode("append").parquet(answers_path)
+    stored = spark.read.schema(tables.FEED_RESPONSES_SCHEMA).parquet(answers_path)
+    game_ids = feed.decode_deal_pages(stored.where(F.col("endpoint") == "deals"))
+    fetching.lookup_by_keys(game_ids, fetch).write.mode("append").parquet(answers_path)
+    fetching.catalog_source(spark, fetch).write.mode("append").parquet(answers_path)
+    return capture_snapshots_to(spark.read.schema(tables.FEED_RESPONSES_SCHEMA).parquet(answers_path), snapshot_root)
