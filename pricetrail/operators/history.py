@@ -97,3 +97,31 @@ def load_counts(incoming: DataFrame, loaded: DataFrame, keys=WAREHOUSE_KEY, by:
         F.count(F.col("hit")).alias("already_loaded"),
         F.sum(F.when(F.col("hit").isNull(), 1).otherwise(0)).cast("bigint").alias("to_insert"),
     )
+
+
+def first_file_wins(df: DataFrame, keys=WAREHOUSE_KEY, file_col: str = "source_file") -> DataFrame:
+    """Keep each key's rows from the earliest file holding it; repeats inside that file stay.
+
+    The earliest file per key is a map-side-combined min, joined back with a semi join,
+    so a key spread over many files never gathers into one task.
+    """
+    first = df.groupBy(*keys).agg(F.min(file_col).alias(file_col))
+    keyed = df.join(first, [*keys, file_col], "left_semi")
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    # Rows with a NULL key part match no key; they are kept as they are.
+    return keyed.unionByName(df.where(any_null))
+
+
+def union_days(frames: list) -> DataFrame:
+    """Bag union by column name of several days' rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def extend_history(history: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Old rows plus new rows (new rows alone on a first run); column sets must match."""
+    return new_rows if history is None else history.unionByName(new_rows)

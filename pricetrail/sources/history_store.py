@@ -158,3 +158,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
         for f in schema.fields
     ])
+
+
+def read_csv_tree(spark: SparkSession, prefix: str, schema: T.StructType, legacy_escapes: bool = False) -> DataFrame:
+    """Read every *.csv under `prefix` (recursively) with an explicit schema.
+
+    Header names are checked against the schema (a reordered file raises instead of
+    silently swapping values), and `source_file` names each row's file. Files written by
+    Spark's default CSV options escape quotes with a backslash; `legacy_escapes` reads
+    those.
+    """
+    reader = (
+        spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+        .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("multiLine", "true")
+    )
+    if not legacy_escapes:
+        reader = reader.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "header"})
+    return reader.csv(prefix).withColumn("source_file", F.col("_metadata.file_path"))
