@@ -8,7 +8,6 @@ keeps at most k counters, so only k rows per task are shuffled however many game
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +91,11 @@ def frequent_games(offers: DataFrame, min_share: float = 0.001, k: int = HEAVY_H
 
     Every game at or above min_share is reported; none below min_share / 2 is; each
     estimate is within n / (k + 1) of the exact count (k = 4000 gives 0.025% of n).
-    The per-task summaries are persisted, so the data is read once for both the total
-    row count and the estimates.
+    The per-task summaries (at most k + 1 rows per task) are checkpointed to the shared
+    folder, so the data is read once for both the total row count and the estimates.
     """
     games = offers.where(F.col("game_id").isNotNull()).select("game_id")
-    summaries = games.mapInPandas(_counters(k), COUNTER_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    summaries = games.mapInPandas(_counters(k), COUNTER_SCHEMA).checkpoint(eager=True)
     n = summaries.agg(F.sum("part_rows")).first()[0] or 0
     error = n / (k + 1)
     threshold = max(min_share * n - error, min_share * n / 2)

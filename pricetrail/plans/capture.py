@@ -72,12 +72,12 @@ def counted_responses(responses: DataFrame) -> DataFrame:
 def capture_snapshots_to(responses: DataFrame, snapshot_root: str, days=None) -> DataFrame:
     """Write each good (day, entity) as a per-day snapshot; write nothing for rejected ones.
 
-    Returns the status rows, computed once and kept for the caller. `days` limits the
+    Returns the status rows, computed once and checkpointed for the caller. `days` limits the
     run to the given UTC days.
     """
     if days is not None:
         responses = responses.where(utc_date("requested_at").isin([F.lit(d).cast("date") for d in days]))
-    status = snapshot_status(responses).persist()
+    status = snapshot_status(responses).checkpoint(eager=True)
     written = status.where(F.col("status") == "written").select("day", "entity")
     good = counted_responses(responses).where(F.col("good")).withColumnRenamed("endpoint", "entity")
     records = good.join(written, ["day", "entity"], "left_semi").select(

@@ -83,12 +83,14 @@ def write_days(rows: DataFrame, path: str, days: list) -> list:
 
     `rows` must hold only rows of `days`. The write is one Spark job whose partitions are
     moved into place at job commit; the per-day counts recorded in the commit log are
-    read back from the written partitions. Returns [(day, rows)].
+    read back from the written partitions. Rows are range-partitioned by (date, deal_id):
+    balanced tasks, a large day split over several tasks and files, and only a few files
+    per small day. Returns [(day, rows)].
     """
     spark = rows.sparkSession
     (
         rows.select(*HISTORY_COLUMNS)
-        .repartition("date")
+        .repartitionByRange("date", "deal_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
