@@ -83,14 +83,17 @@ def write_days(rows: DataFrame, path: str, days: list) -> list:
 
     `rows` must hold only rows of `days`. The write is one Spark job whose partitions are
     moved into place at job commit; the per-day counts recorded in the commit log are
-    read back from the written partitions. Rows are range-partitioned by (date, deal_id):
-    balanced tasks, a large day split over several tasks and files, and only a few files
-    per small day. Returns [(day, rows)].
+    read back from the written partitions. Rows are hash-partitioned by date and a salt of
+    the deal, with as many salts per day as there are shuffle partitions per written day,
+    so a large day is split over many tasks and files and no sampling pass is needed.
+    Returns [(day, rows)].
     """
     spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(1, -(-parts // max(1, len(days))))
     (
         rows.select(*HISTORY_COLUMNS)
-        .repartitionByRange("date", "deal_id")
+        .repartition(F.col("date"), F.pmod(F.xxhash64("deal_id", "store_id"), F.lit(salts)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
