@@ -34,6 +34,7 @@ def test_top_deals_limit_before_shuffle(spark, sf0001):
 def test_history_read_prunes_partitions(spark, sf0001, workdir):
     refresh.import_legacy_history_to(tables.price_history(spark, sf0001), workdir)
     df = history_store.read_history(spark, workdir).where("date = DATE'2024-02-01'")
-    files = df.inputFiles()
-    assert files and all("date=2024-02-01" in f for f in files)
-    assert df.count() > 0
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(date" in plan and "PushedFilters: []" in plan
+    legacy = tables.price_history(spark, sf0001).where("date = '2024-02-01'").count()
+    assert df.count() == legacy > 0
