@@ -20,11 +20,12 @@ def _legacy_flag(c: str) -> F.Column:
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
 
 
-def import_legacy_history(legacy: DataFrame) -> DataFrame:
+def import_legacy_history(legacy: DataFrame, extra: tuple = ()) -> DataFrame:
     """Type the all-text history into the 17 typed columns, keeping every row.
 
     Decimals come straight from their text (never through binary floating point),
     scores keep the integer part of a plain decimal and dates must be yyyy-MM-dd.
+    `extra` names further columns carried along unchanged (such as the source file).
     """
     out = []
     for c in HISTORY_COLUMNS:
@@ -39,7 +40,7 @@ def import_legacy_history(legacy: DataFrame) -> DataFrame:
         else:
             e = parse_day(c)
         out.append(e.alias(c))
-    return legacy.select(*out)
+    return legacy.select(*out, *extra)
 
 
 def conform_to_warehouse(history: DataFrame) -> DataFrame:

@@ -115,3 +115,24 @@ def merge_game_catalog_at(spark: SparkSession, new_lookups: DataFrame, path: str
         return spark.read.parquet(path)
     _swap_in(spark, merge_catalog(current, batch), path)
     return spark.read.parquet(path)
+
+
+def load_csv_exports(spark: SparkSession, prefix: str, target: Target, legacy_escapes: bool = False):
+    """Load history CSV exports found under `prefix` into the warehouse.
+
+    Every *.csv below the prefix is read with the text schema (headers checked), a key
+    found in several files is taken from the earliest file only, rows are typed, and the
+    warehouse load then inserts only keys it does not hold. Returns (inserted rows, report
+    with per-file counts).
+    """
+    from pricetrail.operators.history import first_file_wins
+    from pricetrail.schemas import LEGACY_HISTORY
+    from pricetrail.sources.history_store import read_csv_tree
+
+    raw = read_csv_tree(spark, prefix, LEGACY_HISTORY, legacy_escapes)
+    typed = history.import_legacy_history(raw, extra=("source_file",))
+    kept = first_file_wins(typed, WAREHOUSE_KEY, "source_file")
+    per_file = {r["source_file"]: r["count"] for r in kept.groupBy("source_file").count().collect()}
+    rows, report = load_incremental_to(spark, kept.drop("source_file"), target)
+    report["rows_per_file"] = per_file
+    return rows, report

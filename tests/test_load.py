@@ -106,3 +106,20 @@ def test_dedupe_history_keeps_one_copy(spark, sf001, workdir):
     written = spark.read.parquet(os.path.join(workdir, "hist"))
     assert written.count() == legacy.count() - extras.agg(F.sum("extra")).first()[0]
     assert rows_of_spark(written) == rows_of_spark(legacy.distinct())
+
+
+def test_load_from_csv_exports_first_file_wins(spark, sf0001, workdir):
+    from pricetrail.sources.history_store import export_csv
+
+    typed = import_legacy_history(tables.price_history(spark, sf0001)).dropDuplicates(["deal_id", "date"])
+    text = typed.select(*[F.col(c).cast("string").alias(c) for c in typed.columns])
+    export_csv(text, os.path.join(workdir, "exports", "2024-02-01"), single_file=True)
+    # The second export repeats some keys with another price; the first file wins.
+    changed = text.limit(5).withColumn("sale_price", F.lit("0.01"))
+    export_csv(changed, os.path.join(workdir, "exports", "2024-02-02"), single_file=True)
+    target = Target(path=os.path.join(workdir, "wh"))
+    rows, report = load.load_csv_exports(spark, os.path.join(workdir, "exports"), target)
+    assert report["inserted_rows"] == typed.count()
+    assert spark.read.parquet(target.path).where(F.col("sale_price") == 0.01).count() == 0
+    _, again = load.load_csv_exports(spark, os.path.join(workdir, "exports"), target)
+    assert again["inserted_rows"] == 0
