@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.casts import utc_date
 from pricetrail.functions.json_text import array_elements
+from pricetrail.schemas import FEED_RESPONSES
 from pricetrail.session import scratch_path
 from pricetrail.sources import feed, tables
 from pricetrail.sources.snapshots import write_snapshot
@@ -104,8 +105,8 @@ def capture_day(spark: SparkSession, fetch, snapshot_root: str, pages: int = 1,
     answers_path = persist_to or scratch_path(spark, "answers")
     deals = fetching.paged_source(spark, fetch, pages)
     deals.write.mode("append").parquet(answers_path)
-    stored = spark.read.schema(tables.FEED_RESPONSES_SCHEMA).parquet(answers_path)
+    stored = spark.read.schema(FEED_RESPONSES).parquet(answers_path)
     game_ids = feed.decode_deal_pages(stored.where(F.col("endpoint") == "deals"))
     fetching.lookup_by_keys(game_ids, fetch).write.mode("append").parquet(answers_path)
     fetching.catalog_source(spark, fetch).write.mode("append").parquet(answers_path)
-    return capture_snapshots_to(spark.read.schema(tables.FEED_RESPONSES_SCHEMA).parquet(answers_path), snapshot_root)
+    return capture_snapshots_to(spark.read.schema(FEED_RESPONSES).parquet(answers_path), snapshot_root)

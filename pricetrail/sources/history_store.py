@@ -33,6 +33,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def partition_days(spark: SparkSession, path: str) -> list:
+    """Days with a `date=` folder in the table (one directory listing, no file is read)."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    days = []
+    for status in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("date="):
+            value = name[len("date="):]
+            days.append(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
+    return days
+
+
 def commits(spark: SparkSession, path: str) -> DataFrame:
     """The commit log (empty when the table does not exist yet)."""
     log = f"{path.rstrip('/')}/{COMMIT_LOG}"
@@ -41,10 +56,15 @@ def commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMITS).parquet(log)
 
 
+def latest_commits(spark: SparkSession, path: str) -> dict:
+    """{day: rows of its latest commit}, one entry per committed day (0 for a cleared day)."""
+    latest = commits(spark, path).groupBy("day").agg(F.max_by("rows", "committed_at").alias("rows"))
+    return {r["day"]: r["rows"] for r in latest.collect()}
+
+
 def committed_days(spark: SparkSession, path: str) -> list:
     """Days with a committed write whose latest commit holds rows (one entry per day)."""
-    latest = commits(spark, path).groupBy("day").agg(F.max_by("rows", "committed_at").alias("rows"))
-    return [r["day"] for r in latest.where(F.col("rows") > 0).collect()]
+    return [d for d, n in latest_commits(spark, path).items() if n > 0]
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.schemas import FEED_RESPONSES as FEED_RESPONSES_SCHEMA
 from pricetrail.schemas import TABLES
 from pricetrail.session import table_path
 
