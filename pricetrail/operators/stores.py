@@ -154,3 +154,16 @@ def store_overlap(offers: DataFrame) -> DataFrame:
     return partial.groupBy("store_a", "store_b").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("shared", "a_cheaper", "b_cheaper", "equal")]
     )
+
+
+def weekday_discount_profile(offers: DataFrame) -> DataFrame:
+    """Per store and ISO weekday (1 = Monday): offers, mean discount and share of deep deals.
+
+    Shows on which weekdays each store discounts most; one map-side-combined aggregate.
+    """
+    weekday = ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday")
+    return offers.groupBy("store_id", weekday).agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.avg(_discount()).alias("avg_discount_pct"),
+        F.avg(F.when(F.col("discount_pct").isNotNull(), (F.col("discount_pct") >= 50).cast("double"))).alias("deep_share"),
+    )

@@ -153,3 +153,7 @@ def next_sale_forecast(spark, root):
         import_legacy_history(tables.price_history(spark, root)),
         snapshot.game_dimension(tables.game_lookups(spark, root)),
     )
+
+
+def weekday_discount_profile(spark, root):
+    return stores.weekday_discount_profile(_offers(spark, root))

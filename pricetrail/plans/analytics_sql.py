@@ -167,3 +167,9 @@ SELECT a.store_id AS store_a, b.store_id AS store_b, count(*) AS shared,
   count(*) FILTER (WHERE a.price = b.price) AS equal
 FROM p a JOIN p b ON a.game_id = b.game_id AND a.date = b.date AND a.store_id < b.store_id
 GROUP BY 1, 2"""
+
+WEEKDAY_DISCOUNT_PROFILE_SQL = f"""{_OFFERS}
+SELECT store_id, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS offers,
+  avg(CAST(discount_pct AS DOUBLE)) AS avg_discount_pct,
+  avg(CASE WHEN discount_pct IS NOT NULL THEN CAST(discount_pct >= 50 AS DOUBLE) END) AS deep_share
+FROM offers GROUP BY 1, 2"""
