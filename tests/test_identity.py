@@ -128,3 +128,14 @@ def test_catalog_table_merge(spark, sf001, workdir):
     for lo, hi in [(days[0], days[10]), (days[11], days[40]), (days[41], days[-1])]:
         load.merge_game_catalog_at(spark, lookups.where(F.col("capture_day").between(lo, hi)), path)
     assert rows_of_spark(spark.read.parquet(path)) == rows_of_spark(identity.current_game_catalog(lookups))
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_clusters_match_reference(spark, request, data):
+    root = request.getfixturevalue(data)
+    assert_same(analytics.game_identity_clusters(spark, root), connect(root), identity_sql.GAME_IDENTITY_CLUSTERS_SQL)
+
+
+def test_clusters_match_reference_at_larger_scale(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(analytics.game_identity_clusters(spark, root), connect(root), identity_sql.GAME_IDENTITY_CLUSTERS_SQL)
