@@ -126,3 +126,8 @@ def union_days(frames: list) -> DataFrame:
 def extend_history(history: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     """Old rows plus new rows (new rows alone on a first run); column sets must match."""
     return new_rows if history is None else history.unionByName(new_rows)
+
+
+def stringify(df: DataFrame) -> DataFrame:
+    """Every column cast to text (NULL stays NULL), the shape of a text history file."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -42,3 +42,13 @@ def test_unions(spark):
     b = spark.createDataFrame([("y", 2)], "s string, v int")
     assert sorted(r["v"] for r in union_days([a, b, a]).collect()) == [1, 1, 2]
     assert extend_history(None, b).count() == 1 and extend_history(a, b).count() == 2
+
+
+def test_stringify_round_trips_through_typing(spark, sf0001):
+    from pricetrail.operators.history import import_legacy_history, stringify
+    from pricetrail.sources import tables
+
+    typed = import_legacy_history(tables.price_history(spark, sf0001))
+    again = import_legacy_history(stringify(typed))
+    assert rows_of_spark(again) == rows_of_spark(typed)
+    assert all(t == "string" for _, t in stringify(typed).dtypes)
