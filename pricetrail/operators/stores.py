@@ -48,7 +48,8 @@ def discount_distribution(offers: DataFrame) -> DataFrame:
 
 def weekly_store_trend(offers: DataFrame) -> DataFrame:
     """Weekly (Monday-based) offers and mean discount per store, with last week's offers."""
-    weekly = offers.groupBy("store_id", F.to_date(F.date_trunc("week", "date")).alias("week_start")).agg(
+    monday = F.date_sub("date", (F.dayofweek("date") + 5) % 7)
+    weekly = offers.groupBy("store_id", monday.alias("week_start")).agg(
         F.count(F.lit(1)).alias("offers"), F.avg(_discount()).alias("avg_discount_pct")
     )
     prev = weekly.select(
