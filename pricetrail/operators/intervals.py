@@ -51,7 +51,7 @@ def price_drops(offers: DataFrame) -> DataFrame:
         F.lag("date").over(w).alias("prev_date"),
         F.lag("sale_price").over(w).alias("prev_price"),
     ).where(F.col("sale_price") < F.col("prev_price"))
-    drop = (F.col("prev_price") - F.col("sale_price")).cast(AMOUNT)
+    drop = (F.col("prev_price") - F.col("sale_price")).try_cast(AMOUNT)
     return prev.select(
         "deal_id", "date", "prev_date", "prev_price", "sale_price",
         drop.alias("drop"),

@@ -79,7 +79,7 @@ def new_all_time_lows(cheapest: DataFrame, games: DataFrame) -> DataFrame:
         .where(F.col("min_price") < F.col("cheapest_price_ever"))
         .select(
             "game_id", "date", "min_price", "cheapest_price_ever",
-            (F.col("cheapest_price_ever") - F.col("min_price")).cast(AMOUNT).alias("saving"),
+            (F.col("cheapest_price_ever") - F.col("min_price")).try_cast(AMOUNT).alias("saving"),
         )
     )
 
@@ -93,7 +93,7 @@ def price_spread_per_game_day(offers: DataFrame) -> DataFrame:
     )
     return agg.where(F.col("stores") >= 2).select(
         "game_id", "date", "min_price", "max_price",
-        (F.col("max_price") - F.col("min_price")).cast(AMOUNT).alias("spread"),
+        (F.col("max_price") - F.col("min_price")).try_cast(AMOUNT).alias("spread"),
         "stores",
     )
 

@@ -27,7 +27,7 @@ def store_daily_summary(offers: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offers"),
         F.countDistinct("game_id").alias("games"),
         F.avg(_discount()).alias("avg_discount_pct"),
-        F.sum(F.col("original_price") - F.col("sale_price")).cast("decimal(22,2)").alias("total_saving"),
+        F.sum(F.col("original_price") - F.col("sale_price")).try_cast("decimal(22,2)").alias("total_saving"),
     )
     names = broadcast_if_small(store_names_by_day(catalog))
     return agg.join(names, ["date", "store_id"], "left").select(

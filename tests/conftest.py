@@ -47,9 +47,8 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.path.dirname(DATA_DIR.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(DATA_DIR, "odd")
-    ) else os.path.join(DATA_DIR, "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(DATA_DIR, "odd")
 
 
 @pytest.fixture()
