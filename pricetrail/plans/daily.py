@@ -14,7 +14,7 @@ from pricetrail.plans import capture, refresh
 from pricetrail.plans.load import rows_to_insert
 from pricetrail.schemas import WAREHOUSE_KEY
 from pricetrail.sources import feed, history_store
-from pricetrail.sources.warehouse import Target, read_loaded_keys
+from pricetrail.sources.warehouse import Target, loaded_keys_for
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def load_clean_rows(spark: SparkSession, incoming: DataFrame, target: Target, qu
 
     Returns (inserted, quarantined) row counts.
     """
-    loaded = read_loaded_keys(spark, target, keys)
+    loaded = loaded_keys_for(spark, target, incoming, keys)
     rows = rows_to_insert(incoming, loaded, keys).checkpoint(eager=True)
     bad_keys = history_ops.key_violations(rows, keys).select(*keys)
     cond = None

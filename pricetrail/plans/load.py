@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import history, quality
 from pricetrail.schemas import HISTORY_COLUMNS, WAREHOUSE, WAREHOUSE_KEY
 from pricetrail.sources import tables
-from pricetrail.sources.warehouse import Target, read_loaded_keys
+from pricetrail.sources.warehouse import Target, loaded_keys_for
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,13 @@ def check_keys(rows: DataFrame, keys=WAREHOUSE_KEY) -> None:
 def load_incremental_to(spark: SparkSession, incoming: DataFrame, target: Target, keys=WAREHOUSE_KEY):
     """Append to the warehouse only the rows whose key it does not hold yet.
 
+    Loaded keys are read for the incoming day range only (`existing_keys` counts those).
     The rows are checked before anything is written and checkpointed, so the append
     writes exactly the rows that were checked (a later read of the target would
     otherwise see them as loaded). A second run inserts nothing. Returns the inserted
     rows and a report of existing keys and inserted rows.
     """
-    loaded = read_loaded_keys(spark, target, keys)
+    loaded = loaded_keys_for(spark, target, incoming, keys)
     rows = rows_to_insert(incoming, loaded, keys).checkpoint(eager=True)
     check_keys(rows, keys)
     report = {"existing_keys": loaded.distinct().count(), "inserted_rows": rows.count()}

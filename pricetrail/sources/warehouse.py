@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.schemas import WAREHOUSE, WAREHOUSE_KEY
 
@@ -49,3 +50,18 @@ def read_loaded_keys(spark: SparkSession, target: Target, keys=WAREHOUSE_KEY) ->
         if any(m in str(e) for m in _MISSING):
             return spark.createDataFrame([], WAREHOUSE).select(*keys)
         raise
+
+
+def loaded_keys_for(spark: SparkSession, target: Target, incoming: DataFrame, keys=WAREHOUSE_KEY,
+                    day_column: str = "date") -> DataFrame:
+    """Loaded keys restricted to the incoming rows' day range.
+
+    Only keys on those days can match, so the range (two scalars) is pushed into the
+    warehouse scan as a filter: partitions or row groups outside it are skipped, and a
+    daily load reads a few days of keys instead of the whole table.
+    """
+    lo, hi = incoming.agg(F.min(day_column), F.max(day_column)).first()
+    loaded = read_loaded_keys(spark, target, keys)
+    if lo is None:
+        return loaded.limit(0)
+    return loaded.where(F.col(day_column).between(F.lit(lo), F.lit(hi)))
