@@ -124,7 +124,7 @@ def load_csv_exports(spark: SparkSession, prefix: str, target: Target, legacy_es
     Every *.csv below the prefix is read with the text schema (headers checked), a key
     found in several files is taken from the earliest file only, rows are typed, and the
     warehouse load then inserts only keys it does not hold. Returns (inserted rows, report
-    with per-file counts).
+    with (already loaded, to insert) per file, counted before the load).
     """
     from pricetrail.operators.history import first_file_wins
     from pricetrail.schemas import LEGACY_HISTORY
@@ -133,7 +133,8 @@ def load_csv_exports(spark: SparkSession, prefix: str, target: Target, legacy_es
     raw = read_csv_tree(spark, prefix, LEGACY_HISTORY, legacy_escapes)
     typed = history.import_legacy_history(raw, extra=("source_file",))
     kept = first_file_wins(typed, WAREHOUSE_KEY, "source_file")
-    per_file = {r["source_file"]: r["count"] for r in kept.groupBy("source_file").count().collect()}
+    counts = history.load_counts(kept, loaded_keys_for(spark, target, kept), WAREHOUSE_KEY, by="source_file")
+    per_file = {r["source_file"]: (r["already_loaded"], r["to_insert"]) for r in counts.collect()}
     rows, report = load_incremental_to(spark, kept.drop("source_file"), target)
-    report["rows_per_file"] = per_file
+    report["per_file"] = per_file
     return rows, report

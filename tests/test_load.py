@@ -120,6 +120,8 @@ def test_load_from_csv_exports_first_file_wins(spark, sf0001, workdir):
     target = Target(path=os.path.join(workdir, "wh"))
     rows, report = load.load_csv_exports(spark, os.path.join(workdir, "exports"), target)
     assert report["inserted_rows"] == typed.count()
+    assert sum(new for _, new in report["per_file"].values()) == typed.count()
     assert spark.read.parquet(target.path).where(F.col("sale_price") == 0.01).count() == 0
     _, again = load.load_csv_exports(spark, os.path.join(workdir, "exports"), target)
     assert again["inserted_rows"] == 0
+    assert all(new == 0 for _, new in again["per_file"].values())
