@@ -147,3 +147,20 @@ def cheapest_ever_changes(games: DataFrame) -> DataFrame:
         .where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
         .select("game_id", "date", "old_price", "new_price")
     )
+
+
+def price_volatility_per_game(cheapest: DataFrame) -> DataFrame:
+    """Per game: captured days, day-over-day changes of its cheapest price, their mean size
+    and the largest drop, comparing each captured day with the game's previous one.
+
+    The window holds one row per game and day (bounded by the calendar).
+    """
+    w = Window.partitionBy("game_id").orderBy("date")
+    steps = cheapest.select("game_id", "min_price", F.lag("min_price").over(w).alias("prev"))
+    delta = F.col("min_price") - F.col("prev")
+    return steps.groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(delta != 0, 1)).alias("changes"),
+        F.avg(F.abs(delta).cast("double")).alias("avg_abs_change"),
+        F.max(-delta).try_cast(AMOUNT).alias("max_drop"),
+    )

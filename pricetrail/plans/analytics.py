@@ -157,3 +157,7 @@ def next_sale_forecast(spark, root):
 
 def weekday_discount_profile(spark, root):
     return stores.weekday_discount_profile(_offers(spark, root))
+
+
+def price_volatility_per_game(spark, root):
+    return pricing.price_volatility_per_game(pricing.cheapest_offer_per_game_day(_offers(spark, root)))

@@ -173,3 +173,10 @@ SELECT store_id, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS offers,
   avg(CAST(discount_pct AS DOUBLE)) AS avg_discount_pct,
   avg(CASE WHEN discount_pct IS NOT NULL THEN CAST(discount_pct >= 50 AS DOUBLE) END) AS deep_share
 FROM offers GROUP BY 1, 2"""
+
+PRICE_VOLATILITY_PER_GAME_SQL = f"""{_CHEAPEST},
+s AS (SELECT game_id, min_price, lag(min_price) OVER (PARTITION BY game_id ORDER BY date) AS prev FROM cheapest)
+SELECT game_id, count(*) AS days, count(*) FILTER (WHERE min_price <> prev) AS changes,
+  avg(CAST(abs(min_price - prev) AS DOUBLE)) AS avg_abs_change,
+  TRY_CAST(max(prev - min_price) AS DECIMAL(12,2)) AS max_drop
+FROM s GROUP BY game_id"""

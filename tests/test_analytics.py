@@ -12,7 +12,7 @@ JOBS = [
     "deal_first_last_seen", "cheapest_ever_changes", "price_intervals", "sale_streaks",
     "price_drops", "deal_churn", "store_name_changes", "store_daily_summary",
     "discount_distribution", "weekly_store_trend", "score_band_discounts",
-    "store_share_of_offers", "store_overlap", "weekday_discount_profile",
+    "store_share_of_offers", "store_overlap", "weekday_discount_profile", "price_volatility_per_game",
 ]
 
 
