@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what each analytics job returns.
+"""Expected-row SQL (DuckDB) stating what each analytics job returns.
 
 The tables are registered as views under their own names; tests compare every job with
 its statement here.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the feed-answer jobs return."""
+"""Expected-row SQL (DuckDB) stating what the feed-answer jobs return."""
 
 _GOOD = ("http_status = 200 AND json_valid(body) AND "
          "coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY', false)")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the current game catalog."""
+"""Expected-row SQL (DuckDB) for the current game catalog."""
 
 from pricetrail.plans.sql_text import amount
 

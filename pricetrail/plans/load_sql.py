@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the warehouse load."""
+"""Expected-row SQL (DuckDB) for the warehouse load."""
 
 from pricetrail.plans.quality_sql import CONFORM_TO_WAREHOUSE_SQL
 

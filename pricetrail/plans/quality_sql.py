@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what each quality and key-check job returns."""
+"""Expected-row SQL (DuckDB) stating what each quality and key-check job returns."""
 
 from pricetrail.plans.sql_text import (
     DEAL_FACTS, HISTORY_COLUMNS_SQL, LEGACY_TYPED, PRICE_FACTS, amount, day, flag, score, trimmed,

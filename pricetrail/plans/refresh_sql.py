@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating the history each refresh job ends with."""
+"""Expected-row SQL (DuckDB) stating the history each refresh job ends with."""
 
 from pricetrail.plans.sql_text import HISTORY_COLUMNS_SQL, LEGACY_TYPED, PRICE_FACTS
 

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference queries that test the jobs.
+"""DuckDB SQL fragments shared by the expected-row queries that test the jobs.
 
-They restate the casts of pricetrail.functions.casts in plain SQL, so each reference
+They restate the casts of pricetrail.functions.casts in plain SQL, so each expected-row
 query can compute its expected rows straight from the stored tables.
 """
 

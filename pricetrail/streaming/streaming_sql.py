@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the streaming jobs hold after all input."""
+"""Expected-row SQL (DuckDB) stating what the streaming jobs hold after all input."""
 
 from pricetrail.plans.sql_text import PRICE_FACTS, amount, trimmed
 

@@ -1,4 +1,4 @@
-"""Each analytics job against its reference SQL, on sf0.01 and on the odd-rows tables."""
+"""Each analytics job against its expected-row SQL, on sf0.01 and on the odd-rows tables."""
 
 import pytest
 
@@ -18,7 +18,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_job_matches_reference(spark, request, name, data):
+def test_job_matches_expected_sql(spark, request, name, data):
     root = request.getfixturevalue(data)
     df = getattr(analytics, name)(spark, root)
     assert_same(df, connect(root), getattr(analytics_sql, f"{name.upper()}_SQL"))

@@ -17,7 +17,7 @@ JOBS = ["decode_deal_pages", "decode_game_batches", "decode_store_lists", "respo
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_job_matches_reference(spark, request, name, data):
+def test_job_matches_expected_sql(spark, request, name, data):
     root = request.getfixturevalue(data)
     df = getattr(capture, name)(spark, root)
     assert_same(df, connect(root), getattr(capture_sql, f"{name.upper()}_SQL"))

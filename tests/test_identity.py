@@ -104,7 +104,7 @@ def test_clusters_follow_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_current_catalog_matches_reference(spark, request, data):
+def test_current_catalog_matches_expected_sql(spark, request, data):
     root = request.getfixturevalue(data)
     assert_same(analytics.current_game_catalog(spark, root), connect(root), identity_sql.CURRENT_GAME_CATALOG_SQL)
 
@@ -131,11 +131,11 @@ def test_catalog_table_merge(spark, sf001, workdir):
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_clusters_match_reference(spark, request, data):
+def test_clusters_match_expected_sql(spark, request, data):
     root = request.getfixturevalue(data)
     assert_same(analytics.game_identity_clusters(spark, root), connect(root), identity_sql.GAME_IDENTITY_CLUSTERS_SQL)
 
 
-def test_clusters_match_reference_at_larger_scale(spark):
+def test_clusters_match_expected_sql_at_larger_scale(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     assert_same(analytics.game_identity_clusters(spark, root), connect(root), identity_sql.GAME_IDENTITY_CLUSTERS_SQL)

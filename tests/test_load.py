@@ -15,7 +15,7 @@ from tests.oracle import assert_same, connect, rows_of_spark
 
 
 @pytest.mark.parametrize("data", ["sf001", "sf0001"])
-def test_rows_to_load_match_reference(spark, request, data):
+def test_rows_to_load_match_expected_sql(spark, request, data):
     root = request.getfixturevalue(data)
     assert_same(load.load_incremental(spark, root), connect(root), load_sql.LOAD_INCREMENTAL_SQL)
 

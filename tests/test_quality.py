@@ -1,4 +1,4 @@
-"""Quality, ranking and key-check jobs against their reference SQL."""
+"""Quality, ranking and key-check jobs against their expected-row SQL."""
 
 import pytest
 
@@ -17,7 +17,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_job_matches_reference(spark, request, name, data):
+def test_job_matches_expected_sql(spark, request, name, data):
     root = request.getfixturevalue(data)
     df = getattr(quality, name)(spark, root)
     assert_same(df, connect(root), getattr(quality_sql, f"{name.upper()}_SQL"))
