@@ -33,7 +33,9 @@ def game_batch_params(ids_param: str) -> str:
 
 
 def _request_id(endpoint: str, params: str, at: dt.datetime) -> int:
-    return zlib.crc32(f"{endpoint}?{params}@{at.isoformat()}".encode()) + (int(at.timestamp()) << 32)
+    """Microseconds of the request time, times 1000, plus a 3-digit hash of the request."""
+    micros = (at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    return micros * 1000 + zlib.crc32(f"{endpoint}?{params}".encode()) % 1000
 
 
 def _caller(fetch):
