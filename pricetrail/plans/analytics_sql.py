@@ -5,8 +5,7 @@ its statement here.
 """
 
 from pricetrail.plans.sql_text import (
-    CHEAPEST_OFFER, DAILY_OFFERS, DEAL_FACTS, GAME_DIMENSION, PRICE_FACTS, amount, epoch_date,
-    percent,
+    CHEAPEST_OFFER, DAILY_OFFERS, DEAL_FACTS, GAME_DIMENSION, PRICE_FACTS, percent,
 )
 
 _OFFERS = f"WITH offers AS ({DAILY_OFFERS})"

@@ -1,6 +1,6 @@
 """Expected-row SQL (DuckDB) stating what the streaming jobs hold after all input."""
 
-from pricetrail.plans.sql_text import PRICE_FACTS, amount, trimmed
+from pricetrail.plans.sql_text import PRICE_FACTS, amount
 
 STREAM_STORE_DAY_COUNTS_SQL = """
 SELECT capture_day AS day, store_id, count(*) AS records FROM deal_feed

@@ -1,6 +1,5 @@
 """Capture through an injected fetch: one task per request batch, repeatable id batches."""
 
-import datetime as dt
 import json
 import os
 

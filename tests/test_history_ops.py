@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from pricetrail.operators.history import extend_history, first_file_wins, union_days
 from pricetrail.schemas import LEGACY_HISTORY
 from pricetrail.sources.history_store import read_csv_tree

@@ -1,8 +1,6 @@
 """Plan shape: pruned scans, no Python in the enrichment, top-k limited before the shuffle,
 and history reads limited to committed partitions."""
 
-import datetime as dt
-
 from pricetrail.plans import analytics, quality, refresh
 from pricetrail.sources import history_store, tables
 

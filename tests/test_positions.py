@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pricetrail.operators.ranking import game_id_batches, positions
 from pricetrail.schemas import DEAL_FEED
