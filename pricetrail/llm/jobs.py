@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.llm import html_text, language_id, lm_scoring, personal_data, quality_rules, simhash_dedup, toxicity
+from pricetrail.llm import decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules, simhash_dedup, toxicity
 from pricetrail.session import table_path
 
 
@@ -30,6 +30,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract_pages(_table(spark, root, "pages"))
 
 
+def contained_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return decontamination.find_contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document, and whether it is good enough to train on."""
     return quality_rules.filter_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
