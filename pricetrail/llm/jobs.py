@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.llm import decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules, simhash_dedup, toxicity
+from pricetrail.llm import (
+    byte_bpe, decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules, simhash_dedup, toxicity,
+)
 from pricetrail.session import table_path
 
 
@@ -53,3 +55,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return simhash_dedup.find_near_duplicates(_table(spark, root, "documents"))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded into token ids and decoded again."""
+    return byte_bpe.encode_documents(_table(spark, root, "documents"), byte_bpe.default_vocabulary())
