@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.llm import (
-    byte_bpe, decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules, simhash_dedup, toxicity,
+    byte_bpe, decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules,
+    repeated_passages, simhash_dedup, toxicity,
 )
 from pricetrail.session import table_path
 
@@ -57,6 +58,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash_dedup.find_near_duplicates(_table(spark, root, "documents"))
 
 
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeated_passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded into token ids and decoded again."""
     return byte_bpe.encode_documents(_table(spark, root, "documents"), byte_bpe.default_vocabulary())
