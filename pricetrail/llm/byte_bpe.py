@@ -1,22 +1,25 @@
 """Byte-level BPE encoding and decoding with every distinct word encoded once.
 
-Documents are split into pre-tokens ("words"). Each scanned block of documents lists its
-distinct words and keeps, for every document, the places of its words in that list. The
-lists are shuffled by word, so that equal words of all blocks meet and are encoded once;
-their ids go back to the blocks, which put the documents together by position. Decoding
-looks the ids up in the vocabulary's table of token bytes.
+Documents are cut into words where white space begins, which are one pre-token or several.
+Each scanned block of documents lists its distinct words and keeps, for every document,
+the places of its words in that list. The lists are shuffled by a hash of the word, so
+that equal words of all blocks meet and are encoded once; their ids go back to the blocks,
+which put the documents together by position. Decoding looks the ids up in the
+vocabulary's table of token bytes. Lists travel as packed columns, many words to a row.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 import xxhash
 import zstandard
@@ -29,7 +32,12 @@ from pricetrail.llm.texts import WordIndex, text_slices
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's texts were split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# No pre-token reaches over the start of a word: white space stands alone but for a space
+# that leads a word. The class is Unicode's white space, as the pattern's engine has it.
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+split_words = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
 BLOCK_BYTES = 64 << 20  # a block ends when its texts reach this size
+BUCKETS = 512  # parts that each block's words are dealt to by their hash
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,65 +50,84 @@ def word_encoder(ranks: dict[bytes, int]):
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def pack_places(places: np.ndarray) -> bytes:
-    """Small numbers, low bytes first and then the higher ones, which compress well apart."""
-    planes = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, low bytes first and then the higher ones, which compress well apart."""
+    planes = np.ascontiguousarray(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack_places(packed: bytes) -> np.ndarray:
+def unpack_numbers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], list[pa.Array], list[bytes]]]:
-    """(block, distinct words, doc_ids, packed places) for each block of (doc_id, text) batches.
+def pack_strings(strings: list[bytes]) -> tuple[bytes, bytes]:
+    """Packed lengths and packed contents."""
+    lengths = np.fromiter(map(len, strings), np.uint32, len(strings))
+    return pack_numbers(lengths), zstandard.ZstdCompressor(level=1).compress(b"".join(strings))
+
+
+def unpack_strings(lengths: bytes, contents: bytes) -> list[bytes]:
+    ends = np.cumsum(unpack_numbers(lengths), dtype=np.int64).tolist()
+    whole = zstandard.ZstdDecompressor().decompress(contents)
+    return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], list[tuple]]]:
+    """(block, distinct words, parts) for each block of (doc_id, text) batches; a part has
+    doc_ids, packed numbers of words and packed places of the words.
 
     The block's number depends on its words, so that a block that was read again in
     another order can't be mistaken for this one.
     """
-    split, task = regex.compile(PATTERN).findall, TaskContext.get()
-    index, ids, places, size, number = WordIndex(), [], [], 0, 0
+    task = TaskContext.get()
+    index, parts, size, number = WordIndex(), [], 0, 0
 
     def finished():
         words = index.words()
         seed = (task.partitionId() if task else 0) << 20 | number
-        return xxhash.xxh64_intdigest("\0".join(words).encode(), seed) >> 1, words, ids, places
+        return xxhash.xxh64_intdigest("\0".join(words).encode(), seed) >> 1, words, parts
 
     for batch in batches:
         at = 0
         for run in text_slices(batch.column(1)):
-            for text in run:
-                places.append(pack_places(np.array(index.add(split(text.decode("utf-8", "replace"))), np.uint32)))
-            ids.append(batch.column(0).slice(at, len(run)))
+            places = [index.add(split_words(text.decode("utf-8", "replace"))) for text in run]
+            flat = np.fromiter(itertools.chain.from_iterable(places), np.uint32)
+            parts.append((batch.column(0).slice(at, len(run)), pack_numbers(list(map(len, places))), pack_numbers(flat)))
             at, size = at + len(run), size + sum(map(len, run))
             if size >= BLOCK_BYTES:
                 yield finished()
-                index, ids, places, size, number = WordIndex(), [], [], 0, number + 1
-    if places:
+                index, parts, size, number = WordIndex(), [], 0, number + 1
+    if parts:
         yield finished()
 
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words, _, _ in _blocks(batches):
-        for at in range(0, len(words), 50_000):
-            part = words[at : at + 50_000]
-            yield pa.record_batch(
-                [pa.array([w.encode() for w in part], pa.binary()), pa.array([block] * len(part), pa.int64()), pa.array(range(at, at + len(part)), pa.int32())],
-                names=["word", "block", "place"],
-            )
+    for block, words, _ in _blocks(batches):
+        encoded = [w.encode() for w in words]
+        bucket = np.fromiter(map(zlib.crc32, encoded), np.uint32, len(words)) % BUCKETS
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
+        filled = [b for b in range(BUCKETS) if cuts[b] < cuts[b + 1]]
+        places = [order[cuts[b] : cuts[b + 1]] for b in filled]
+        packed = [pack_strings([encoded[i] for i in p.tolist()]) for p in places]
+        columns = [filled, [block] * len(filled), list(map(pack_numbers, places)), *([p[k] for p in packed] for k in (0, 1))]
+        yield _batch(_WORDS, columns)
 
 
 def _list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words, ids, places in _blocks(batches):
-        at = 0
-        for part in ids:
-            n = len(part)
-            yield pa.record_batch(
-                [part, pa.array([block] * n, pa.int64()), pa.array([len(words)] * n, pa.int32()), pa.array(places[at : at + n], pa.binary())],
-                names=["doc_id", "block", "n_words", "places"],
-            )
-            at += n
+    for block, words, parts in _blocks(batches):
+        for ids, counts, places in parts:
+            owner = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
+            rest = [pa.array([block], pa.int64()), pa.array([len(words)], pa.int64()), pa.array([counts], pa.binary()), pa.array([places], pa.binary())]
+            yield pa.record_batch([owner, *rest], names=["doc_ids", "block", "n_words", "counts", "places"])
+
+
+_WORDS = {"bucket": pa.int32(), "block": pa.int64(), "places": pa.binary(), "lengths": pa.binary(), "contents": pa.binary()}
+
+
+def _batch(fields: dict[str, pa.DataType], columns: list) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, fields.values())], names=list(fields))
 
 
 def encode_documents(documents: DataFrame, vocabulary_path: str, with_text: bool = False) -> DataFrame:
@@ -117,43 +144,56 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, with_text: bool
     docs = documents.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    width = "<u2" if len(ranks.value) <= 1 << 16 else "<u4"
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = word_encoder(ranks.value), {}
         for batch in batches:
-            ids = []
-            for word in batch.column(0).to_pylist():
-                if word not in known:
-                    known[word] = np.array(encoder(word.decode()), "<u2" if len(ranks.value) < 1 << 16 else "<u4").tobytes()
-                ids.append(known[word])
-            yield pa.record_batch([batch.column(1), batch.column(2), pa.array(ids, pa.binary())], names=["block", "place", "ids"])
+            packed = []
+            for lengths, contents in zip(batch["lengths"].to_pylist(), batch["contents"].to_pylist()):
+                words = unpack_strings(lengths, contents)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encoder(word.decode()), width).tobytes()
+                packed.append(pack_strings([known[word] for word in words]))
+            yield pa.record_batch(
+                [batch["block"], batch["places"], *(pa.array([p[k] for p in packed], pa.binary()) for k in (0, 1))],
+                names=["block", "places", "lengths", "contents"],
+            )
 
     def assemble(_, of_documents: pa.Table, of_words: pa.Table) -> pa.Table:
-        width = "<u2" if len(ranks.value) < 1 << 16 else "<u4"
         token_bytes = {rank: token for token, rank in ranks.value.items()}
-        order = np.argsort(of_words["place"].to_numpy())
-        if of_documents.num_rows and of_documents["n_words"][0].as_py() != len(order):
+        n_words = max(of_documents["n_words"].to_pylist(), default=0)
+        encoded, decoded = [b""] * n_words, [b""] * n_words
+        found = 0
+        for places, lengths, contents in zip(*(of_words[c].to_pylist() for c in ("places", "lengths", "contents"))):
+            for place, ids in zip(unpack_numbers(places).tolist(), unpack_strings(lengths, contents)):
+                numbers = np.frombuffer(ids, width)
+                encoded[place] = numbers.astype("<u4").tobytes()
+                decoded[place] = b"".join([token_bytes[i] for i in numbers.tolist()])
+                found += 1
+        if found != n_words:
             raise RuntimeError("the documents changed between two readings")
-        ids = [np.frombuffer(x, width) for x in of_words["ids"].take(pa.array(order)).to_pylist()]
-        encoded = [x.astype("<u4").tobytes() for x in ids]
-        decoded = [b"".join(map(token_bytes.__getitem__, x.tolist())) for x in ids]
-        whole_ids, whole_texts = [], []
-        for packed in of_documents["places"].to_pylist():
-            places = unpack_places(packed).tolist()
-            joined, text = b"".join(map(encoded.__getitem__, places)), b"".join(map(decoded.__getitem__, places))
-            whole_ids.append(np.frombuffer(joined, "<u4") if with_text else (len(joined) // 4, hashlib.sha256(joined).hexdigest()))
-            whole_texts.append(text.decode() if with_text else hashlib.sha256(text).hexdigest())
-        own = of_documents["doc_id"].combine_chunks()
-        if with_text:
-            return pa.table([own, pa.array(whole_ids, pa.list_(pa.int32())), pa.array(whole_texts, pa.string())], names=["doc_id", "ids", "text"])
-        counts, digests = zip(*whole_ids) if whole_ids else ((), ())
-        return pa.table(
-            [own, pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(whole_texts, pa.string())],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
-
-    words = docs.mapInArrow(_list_words, "word binary, block long, place int").repartition("word")
-    encoded = words.mapInArrow(encode, "block long, place int, ids binary")
-    listed = docs.mapInArrow(_list_documents, f"doc_id {id_type}, block long, n_words int, places binary")
+        rows = []
+        for counts, places in zip(of_documents["counts"].to_pylist(), of_documents["places"].to_pylist()):
+            ends, flat = np.cumsum(unpack_numbers(counts), dtype=np.int64).tolist(), unpack_numbers(places).tolist()
+            for a, b in zip([0, *ends], ends):
+                ids = b"".join([encoded[i] for i in flat[a:b]])
+                text = b"".join([decoded[i] for i in flat[a:b]])
+                if with_text:
+                    rows.append((np.frombuffer(ids, "<i4"), text.decode()))
+                else:
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
+        fields = [("ids", pa.list_(pa.int32())), ("text", pa.string())] if with_text else [
+            ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())
+        ]
+        own = of_documents["doc_ids"].combine_chunks().flatten()
+        columns = [pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(fields)]
+        return pa.table([own, *columns], names=["doc_id", *(name for name, _ in fields)])
+
+    words = docs.mapInArrow(_list_words, "bucket int, block long, places binary, lengths binary, contents binary").repartition("bucket")
+    encoded = words.mapInArrow(encode, "block long, places binary, lengths binary, contents binary")
+    listed = docs.mapInArrow(_list_documents, f"doc_ids array<{id_type}>, block long, n_words long, counts binary, places binary")
     returned = "ids array<int>, text string" if with_text else "n_tokens long, ids_sha256 string, decoded_sha256 string"
     return listed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"doc_id {id_type}, {returned}")
 
