@@ -22,12 +22,11 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.texts import WordIndex, text_slices
+from pricetrail.llm.texts import WordIndex, pack_numbers, pack_strings, text_slices, unpack_numbers, unpack_strings
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary's texts were split before merging.
@@ -50,29 +49,6 @@ def word_encoder(ranks: dict[bytes, int]):
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, low bytes first and then the higher ones, which compress well apart."""
-    planes = np.ascontiguousarray(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpack_numbers(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
-def pack_strings(strings: list[bytes]) -> tuple[bytes, bytes]:
-    """Packed lengths and packed contents."""
-    lengths = np.fromiter(map(len, strings), np.uint32, len(strings))
-    return pack_numbers(lengths), zstandard.ZstdCompressor(level=1).compress(b"".join(strings))
-
-
-def unpack_strings(lengths: bytes, contents: bytes) -> list[bytes]:
-    ends = np.cumsum(unpack_numbers(lengths), dtype=np.int64).tolist()
-    whole = zstandard.ZstdDecompressor().decompress(contents)
-    return [whole[a:b] for a, b in zip([0, *ends], ends)]
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], list[tuple]]]:
     """(block, distinct words, parts) for each block of (doc_id, text) batches; a part has
     doc_ids, packed numbers of words and packed places of the words.

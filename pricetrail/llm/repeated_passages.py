@@ -3,8 +3,9 @@
 Equal strings of WIDTH bytes must meet in one shard. Every such string is named by the
 least hash of the GRAM-byte strings inside it; neighbouring strings mostly share their
 name, so a text falls into runs of strings with one name. Only runs whose name occurs
-again can hold a repeat, and only these are sent, equal ones once. Each shard sorts the
-suffixes of its runs and marks what has WIDTH bytes in common with a neighbour.
+again can hold a repeat. Runs that occur again as a whole are told by their digests. For
+the others, mostly where copies begin to differ, all runs of the name go to one shard,
+which sorts their suffixes and marks what has WIDTH bytes in common with a neighbour.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.suffix_array import repeated_starts
-from pricetrail.llm.texts import text_slices
+from pricetrail.llm.texts import pack_strings, text_slices, unpack_strings
 from pricetrail.session import scratch_path
 
 WIDTH = 200
 GRAM = 64
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 512 << 10
 FILTER_BITS = 27  # of the fixed-size filter of names that occur again
 BITMAP_BITS = 15  # of one of Spark's bitmaps, which together make up the filter
 
@@ -83,12 +84,11 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["name", "n"])
 
 
-def _filter_of_repeats(texts: DataFrame) -> bytes:
-    """A bit for each leading FILTER_BITS bits of a name that occurs again."""
-    names = texts.select("text").mapInArrow(_count_names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+def _name_filter(names: DataFrame) -> bytes:
+    """A bit for each leading FILTER_BITS bits of the `name`s: a fixed size for any number of them."""
     slot = F.shiftrightunsigned("name", 64 - FILTER_BITS)
     low = slot.bitwiseAND((1 << BITMAP_BITS) - 1)
-    maps = names.where("n > 1").groupBy(F.shiftright(slot, BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(low).alias("bits")).collect()
+    maps = names.groupBy(F.shiftright(slot, BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(low).alias("bits")).collect()
     size = 1 << (BITMAP_BITS - 3)
     out = bytearray(1 << (FILTER_BITS - 3))
     for part, bits in maps:
@@ -96,6 +96,17 @@ def _filter_of_repeats(texts: DataFrame) -> bytes:
     return bytes(out)
 
 
+def _found_runs(texts: list[bytes], names_wanted: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Text, start, name, bytes and digest of each run whose name the filter lets through."""
+    text, begin, end, names, _ = named_runs(texts)
+    slot = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    bits = np.frombuffer(names_wanted, np.uint8)
+    hit = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+    runs = [texts[t][b : e + WIDTH] for t, b, e in zip(text[hit].tolist(), begin[hit].tolist(), end[hit].tolist())]
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs)).view(np.int64)
+    return text[hit], begin[hit], names[hit].view(np.int64), runs, digests
+
+
 def _covered(marks: np.ndarray) -> tuple[list[int], list[int]]:
     """The stretches covered by strings of WIDTH bytes that start at the marks."""
     starts = np.flatnonzero(marks)
@@ -105,43 +116,38 @@ def _covered(marks: np.ndarray) -> tuple[list[int], list[int]]:
     return starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, len(starts) - 1)] + WIDTH).tolist()
 
 
-_MARKED = ["name", "digest", "begins", "ends"]
+_MARKED = {"name": pa.int64(), "digest": pa.int64(), "begins": pa.list_(pa.int64()), "ends": pa.list_(pa.int64())}
 
 
-def _mark_shard(rows: list[tuple]) -> pa.RecordBatch:
-    """(name, digest, copies, bytes) of distinct runs to what is repeated of each."""
-    distinct: dict[int, int] = {}
-    for name, *_ in rows:
-        distinct[name] = distinct.get(name, 0) + 1
-    # A run that only equals whole others needs no sorting.
-    searched = [r for r in rows if distinct[r[0]] > 1 or r[2] == 1]
-    found: dict[tuple[int, int], tuple] = {}
-    if searched:
-        # Texts are UTF-8, which has no byte 0xFF; zero bytes in texts make room for the end mark.
-        stream = np.frombuffer(b"\xff".join(r[3] for r in searched) + b"\xff", np.uint8)
-        stream = np.append(np.where(stream == 0, 0xFE, stream), 0).astype(np.uint8)
-        marks, at = repeated_starts(stream, WIDTH), 0
-        for name, digest, _, run in searched:
-            found[name, digest] = _covered(marks[at : at + len(run) - WIDTH + 1])
-            at += len(run) + 1
-    out = [(name, digest, *(([0], [len(run)]) if copies > 1 else found[name, digest])) for name, digest, copies, run in rows]
-    columns = zip(*[r for r in out if r[2]]) if any(r[2] for r in out) else ([], [], [], [])
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-    return pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)], names=_MARKED)
+def _mark_shard(runs: dict[tuple[int, int], bytes]) -> pa.RecordBatch:
+    """What is repeated of each distinct run, by name and digest."""
+    # Texts are UTF-8, which has no byte 0xFE or 0xFF: zero bytes make room for the end mark.
+    stream = np.frombuffer(b"\xff".join(runs.values()) + b"\xff", np.uint8)
+    stream = np.append(np.where(stream == 0, 0xFE, stream), 0).astype(np.uint8)
+    marks, at, out = repeated_starts(stream, WIDTH), 0, []
+    for (name, digest), run in runs.items():
+        begins, ends = _covered(marks[at : at + len(run) - WIDTH + 1])
+        if begins:
+            out.append((name, digest, begins, ends))
+        at += len(run) + 1
+    return pa.record_batch([pa.array([r[k] for r in out], kind) for k, kind in enumerate(_MARKED.values())], names=list(_MARKED))
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts a partition sorted by name into shards that end with a name."""
-    rows, size = [], 0
+    """Gathers a partition's rows, sorted by shard, into whole shards of SHARD_BYTES or more."""
+    runs, size, last = {}, 0, None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size >= SHARD_BYTES and row[0] != rows[-1][0]:
-                yield _mark_shard(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[3])
-    if rows:
-        yield _mark_shard(rows)
+        for shard, names, digests, lengths, contents in zip(*(c.to_pylist() for c in batch.columns)):
+            if size >= SHARD_BYTES and shard != last:
+                yield _mark_shard(runs)
+                runs, size = {}, 0
+            for key, run in zip(zip(names, digests), unpack_strings(lengths, contents)):
+                if key not in runs:
+                    runs[key] = run
+                    size += len(run)
+            last = shard
+    if runs:
+        yield _mark_shard(runs)
 
 
 def remove_stretches(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int, int]:
@@ -184,34 +190,47 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    again = spark.sparkContext.broadcast(_filter_of_repeats(documents))
+    names = documents.select("text").mapInArrow(_count_names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    again = spark.sparkContext.broadcast(_name_filter(names.where("n > 1")))
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(again.value, np.uint8)
         for batch in batches:
             at = 0
-            for run in text_slices(batch.column(1)):
-                text, begin, end, names, _ = named_runs(run)
-                slot = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                hit = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-                pieces = [run[t][b : e + WIDTH] for t, b, e in zip(text[hit].tolist(), begin[hit].tolist(), end[hit].tolist())]
-                yield pa.record_batch(
-                    [
-                        batch.column(0).take(pa.array(text[hit] + at)),
-                        pa.array(begin[hit]),
-                        pa.array(names[hit].view(np.int64)),
-                        pa.array(np.array([xxhash.xxh3_64_intdigest(p) for p in pieces], np.uint64).view(np.int64)),
-                        pa.array(pieces, pa.binary()),
-                    ],
-                    names=["row", "start", "name", "digest", "run"],
-                )
-                at += len(run)
+            for texts in text_slices(batch.column(1)):
+                text, start, name, runs, digest = _found_runs(texts, again.value)
+                rows = batch.column(0).take(pa.array(text + at))
+                rest = [pa.array(x) for x in (start, np.fromiter(map(len, runs), np.int64, len(runs)), name, digest)]
+                yield pa.record_batch([rows, *rest], names=["row", "start", "length", "name", "digest"])
+                at += len(texts)
 
     path = scratch_path(spark, "runs")
-    docs.select("row", "text").mapInArrow(list_runs, "row long, start long, name long, digest long, run binary").write.parquet(path)
+    docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long").write.parquet(path)
     runs = spark.read.parquet(path)
-    distinct = runs.groupBy("name", "digest", "run").agg(F.count(F.lit(1)).alias("copies")).select("name", "digest", "copies", "run")
-    marked = distinct.repartition("name").sortWithinPartitions("name").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
+    distinct = runs.groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"))
+    alone = distinct.where("copies = 1")
+    single = spark.sparkContext.broadcast(_name_filter(alone))
+    shards = 1 + (alone.agg(F.sum("length")).first()[0] or 0) // SHARD_BYTES
+
+    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each slice and shard, with the runs that this task hasn't sent yet."""
+        sent: set[tuple[int, int]] = set()
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                *_, name, found, digest = _found_runs(texts, single.value)
+                new = {key: run for key, run in zip(zip(name.tolist(), digest.tolist()), found) if key not in sent}
+                sent.update(new)
+                dealt: dict[int, list] = {}
+                for key in new:
+                    dealt.setdefault(key[0] % shards, []).append(key)
+                packed = [pack_strings([new[key] for key in keys]) for keys in dealt.values()]
+                columns = [list(dealt), *([[key[k] for key in keys] for keys in dealt.values()] for k in (0, 1)), *([p[k] for p in packed] for k in (0, 1))]
+                kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "names", "digests", "lengths", "contents"])
+
+    sent = docs.select("text").mapInArrow(send_runs, "shard long, names array<long>, digests array<long>, lengths binary, contents binary")
+    searched = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
+    whole = distinct.where("copies > 1").select("name", "digest", F.array(F.lit(0).cast("long")).alias("begins"), F.array("length").alias("ends"))
+    marked = whole.union(searched)
     moved = lambda column: F.transform(column, lambda x: x + F.col("start"))
     found = runs.select("row", "start", "name", "digest").join(marked, ["name", "digest"]).select("row", moved("begins").alias("begins"), moved("ends").alias("ends"))
     stretches = found.groupBy("row").agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends"))

@@ -91,6 +91,10 @@ def _sort_names(names: np.ndarray, width: int) -> np.ndarray:
         after = np.append(rank[reach:] + 1, np.zeros(min(reach, len(rank)), np.int64))
         rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1]
         reach *= 2
+    if rank.max(initial=0) + 1 == len(rank):  # all different: the ranks are the order turned round
+        order = np.empty(len(rank), np.int64)
+        order[rank] = np.arange(len(rank))
+        return order
     return np.argsort(rank, kind="stable")
 
 
@@ -122,9 +126,11 @@ def repeated_starts(text: np.ndarray, width: int) -> np.ndarray:
     before = np.empty(len(text), np.int64)
     before[order[1:]] = order[:-1]
     before[order[0]] = order[0]
-    own = np.flatnonzero(before != np.arange(len(text)))
-    repeated = common_prefixes(text, own, before[own], width) >= width
+    own = np.flatnonzero((before != np.arange(len(text))) & (np.maximum(before, np.arange(len(text))) <= len(text) - width))
+    own = own[text[own + width - 1] == text[before[own] + width - 1]]  # few neighbours agree this far on
+    own = own[text[own + width // 2] == text[before[own] + width // 2]]
+    own = own[common_prefixes(text, own, before[own], width) >= width]
     marks = np.zeros(len(text), bool)
-    marks[own[repeated]] = True
-    marks[before[own[repeated]]] = True
+    marks[own] = True
+    marks[before[own]] = True
     return marks
