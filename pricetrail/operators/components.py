@@ -27,7 +27,7 @@ def _gather(links: DataFrame) -> DataFrame:
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """(node, label): the smallest node of the component of every node that has a link.
+    """(node, label) for every node that has a link; label is the smallest node of its component.
 
     `links` holds (node, label) pairs in either direction; nulls and loops are ignored.
     Two steps alternate until nothing moves: larger neighbours are linked to a node's
@@ -44,6 +44,6 @@ def component_labels(links: DataFrame) -> DataFrame:
         summary = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
         if tuple(summary) == state or summary[0] == 0:
             log.info("components settled after %d rounds", rounds)
-            return links
+            return links.union(links.select("label", "label").distinct())
         state, rounds = tuple(summary), rounds + 1
         links = _gather(_shorten(links)).checkpoint()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.operators.snapshot import deal_facts, game_dimension, store_dimension
 from pricetrail.schemas import HISTORY_COLUMNS
 
@@ -21,10 +20,10 @@ def with_games(facts: DataFrame, games: DataFrame) -> DataFrame:
 def with_stores(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Left join on (date, store_id) with that day's store list.
 
-    The store list is a small per-day catalog; it is broadcast when its size is proven
-    small, which also keeps the hot store's deals from landing in a single shuffle task.
+    Spark broadcasts the store list while its bytes allow it, and otherwise splits the hot
+    store's deals among tasks.
     """
-    return facts.join(broadcast_if_small(stores), ["date", "store_id"], "left")
+    return facts.join(stores, ["date", "store_id"], "left")
 
 
 def price_facts(feed: DataFrame, lookups: DataFrame, catalog: DataFrame) -> DataFrame:

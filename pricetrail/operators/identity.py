@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetrail.functions.casts import to_amount, trimmed
+from pricetrail.operators.components import component_labels
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def similar_titles(lookups: DataFrame, min_similarity: float = 0.7) -> DataFrame
 
 
 def identity_links(lookups: DataFrame) -> DataFrame:
-    """Undirected links (src, dst) between games sharing a platform id or a deal id.
+    """Links (node, label) between games sharing a platform id or a deal id.
 
     Each shared key links its games to the key's smallest game only (a star, not all
     pairs), which keeps the link count linear in the data and preserves connectivity.
@@ -81,39 +82,13 @@ def identity_links(lookups: DataFrame) -> DataFrame:
     ).select("game_id", F.concat(F.lit("deal:"), F.col("d.deal_id")).alias("key"))
     keyed = app.unionByName(deal).distinct()
     hubs = keyed.groupBy("key").agg(F.min("game_id").alias("hub"))
-    star = keyed.join(hubs, "key").where(F.col("game_id") != F.col("hub")).select(F.col("game_id").alias("src"), F.col("hub").alias("dst"))
-    return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """(node, label) where label is the smallest node of the node's connected component.
-
-    Min-label propagation with pointer jumping: each round every node takes the smallest
-    label among itself and its neighbours, then the label of its label. Each round's
-    labels are checkpointed to the shared checkpoint folder, cutting lineage so a lost
-    executor recomputes one round, not all of them.
-    """
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        via = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("nb")
-        )
-        stepped = labels.join(via, "node", "left").select("node", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        jump = stepped.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = stepped.join(jump, "label", "left").select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if not changed:
-            log.info("components converged after %d rounds", round_no + 1)
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    star = keyed.join(hubs, "key").where(F.col("game_id") != F.col("hub")).select(F.col("game_id").alias("node"), F.col("hub").alias("label"))
+    return star.distinct()
 
 
 def game_identity_clusters(lookups: DataFrame) -> DataFrame:
     """Games linked (transitively) by a shared platform id or deal, in components of 2+."""
-    nodes = lookups.select(F.col("info.game_id").alias("node")).where(F.col("node").isNotNull()).distinct()
-    labels = connected_components(nodes, identity_links(lookups))
+    labels = component_labels(identity_links(lookups))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").where(F.col("size") >= 2).select(
         F.col("node").alias("game_id"), F.col("label").alias("cluster_id"), "size"

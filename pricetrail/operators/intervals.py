@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.casts import percent_of
-from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.schemas import AMOUNT
 
-# Upper bound on distinct capture days (about 270 years of daily captures).
-MAX_CAPTURE_DAYS = 100_000
-
 
 def price_intervals(offers: DataFrame) -> DataFrame:
     """Intervals of unchanged sale price per deal; uncaptured days do not split them."""
@@ -80,9 +76,8 @@ def deal_churn(offers: DataFrame) -> DataFrame:
     """
     keys = offers.select("deal_id", "date").distinct()
     links = capture_day_links(keys.select("date").distinct())
-    links_b = broadcast_if_small(links, MAX_CAPTURE_DAYS)
     today = keys.select("deal_id", "date", F.lit(1).alias("now"), F.lit(0).alias("before"))
-    carried = keys.join(links_b.select("date", "next_date"), "date").where(F.col("next_date").isNotNull()).select(
+    carried = keys.join(links.select("date", "next_date"), "date").where(F.col("next_date").isNotNull()).select(
         "deal_id", F.col("next_date").alias("date"), F.lit(0).alias("now"), F.lit(1).alias("before")
     )
     flags = today.unionByName(carried).groupBy("date", "deal_id").agg(
@@ -93,7 +88,7 @@ def deal_churn(offers: DataFrame) -> DataFrame:
         F.sum(F.when((F.col("now") == 1) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("continued"),
         F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("ended"),
     )
-    return counts.join(links_b.select("date", "prev_date"), "date").where(F.col("prev_date").isNotNull()).select(
+    return counts.join(links.select("date", "prev_date"), "date").where(F.col("prev_date").isNotNull()).select(
         "date", "prev_date", "started", "continued", "ended"
     )
 

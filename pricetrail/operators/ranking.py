@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import broadcast_if_small
 from pricetrail.operators.offers import first_capture_wins
 from pricetrail.operators.snapshot import deal_facts
 
@@ -50,7 +49,7 @@ def positions(df: DataFrame, group: str, order: str) -> DataFrame:
     blocks = tagged.groupBy("_p", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
     before = Window.partitionBy(group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_p", group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    joined = tagged.join(broadcast_if_small(blocks), ["_p", group])
+    joined = tagged.join(blocks, ["_p", group])
     return joined.select(*df.columns, (F.col("_before") + F.col("_i") - F.col("_first")).alias("pos"))
 
 

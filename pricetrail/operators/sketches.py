@@ -1,6 +1,6 @@
 """Approximate aggregates that stay cheap at any scale.
 
-Distinct counts use HyperLogLog++ and quantiles Spark's percentile sketch; both merge
+Distinct counts use HyperLogLog and quantiles Spark's percentile sketch; both merge
 partial sketches map-side. Frequent games use mergeable Misra-Gries summaries: each task
 keeps at most k counters, so only k rows per task are shuffled however many games exist.
 """
@@ -11,38 +11,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import broadcast_if_small
 
-# Relative standard deviation of the distinct-count sketch; 5% relative error is 5 sigma.
-DISTINCT_RSD = 0.01
+# Size of a distinct-count sketch as a power of two: a standard error of 0.8%, exact for small groups.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this estimate a group is counted exactly: a single sketch register collision is
-# already a 5% error for a group of twenty ids.
-EXACT_BELOW = 500
-
-
-def approx_distinct_deals_per_store(feed: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct deal ids per (store_id, capture_day), within 5% for every group.
-
-    Large groups take the HyperLogLog++ estimate (1% standard error). Groups whose
-    estimate is under `exact_below` are recounted exactly over their distinct ids, which
-    are few by construction; the small-group list is broadcast only when its size is
-    proven small.
-    """
-    ids = feed.where(F.col("deal_id").isNotNull()).select("store_id", F.col("capture_day").alias("day"), "deal_id")
-    est = ids.groupBy("store_id", "day").agg(F.approx_count_distinct("deal_id", rsd).alias("hll"))
-    small = est.where(F.col("hll") < exact_below).select(F.col("store_id").alias("s"), F.col("day").alias("d"))
-    small = broadcast_if_small(small)
-    in_small = ids.join(small, ids.store_id.eqNullSafe(small.s) & (ids.day == small.d), "left_semi")
-    exact = in_small.distinct().groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("exact"))
-    e = exact.select(F.col("store_id").alias("s"), F.col("day").alias("d"), "exact")
-    joined = est.join(e, est.store_id.eqNullSafe(e.s) & (est.day == e.d), "left")
-    return joined.select(
-        "store_id", "day", F.coalesce(F.col("exact"), F.col("hll")).cast("double").alias("est_deals")
-    )
+def approx_distinct_deals_per_store(feed: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct deal ids per (store_id, capture_day), within 5% for every group."""
+    ids = feed.where(F.col("deal_id").isNotNull())
+    sketch = F.hll_sketch_agg("deal_id", size)
+    return ids.groupBy("store_id", F.col("capture_day").alias("day")).agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_deals"))
 
 
 def approx_price_quantiles(offers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.operators.joins import broadcast_if_small
 
 
 def _discount() -> F.Column:
@@ -29,7 +28,7 @@ def store_daily_summary(offers: DataFrame, catalog: DataFrame) -> DataFrame:
         F.avg(_discount()).alias("avg_discount_pct"),
         F.sum(F.col("original_price") - F.col("sale_price")).try_cast("decimal(22,2)").alias("total_saving"),
     )
-    names = broadcast_if_small(store_names_by_day(catalog))
+    names = store_names_by_day(catalog)
     return agg.join(names, ["date", "store_id"], "left").select(
         "store_id", "date", "store_name", "offers", "games", "avg_discount_pct", "total_saving"
     )

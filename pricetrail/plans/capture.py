@@ -10,7 +10,7 @@ from pricetrail.functions.json_text import array_elements
 from pricetrail.schemas import FEED_RESPONSES
 from pricetrail.session import scratch_path
 from pricetrail.sources import feed, tables
-from pricetrail.sources.snapshots import write_snapshot
+from pricetrail.sources.snapshots import clear_snapshot, write_snapshot
 
 
 def decode_deal_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +85,8 @@ def capture_snapshots_to(responses: DataFrame, snapshot_root: str, days=None) ->
         "entity", "day", F.explode(array_elements("body")).alias("record")
     )
     write_snapshot(records, snapshot_root)
+    for day, entity in status.where("status = 'written' AND records = 0").select("day", "entity").collect():
+        clear_snapshot(status.sparkSession, snapshot_root, entity, day)
     return status
 
 

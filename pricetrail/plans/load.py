@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import history, quality
 from pricetrail.schemas import HISTORY_COLUMNS, WAREHOUSE, WAREHOUSE_KEY
+from pricetrail.session import scratch_path
 from pricetrail.sources import tables
 from pricetrail.sources.warehouse import Target, loaded_keys_for
 
@@ -56,11 +57,11 @@ def load_incremental_to(spark: SparkSession, incoming: DataFrame, target: Target
 
 
 def load_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The checked rows the history would add to the warehouse (the append is load_incremental_to)."""
+    """Load the stored history into a copy of the warehouse table; returns the rows it inserted."""
+    target = Target(path=scratch_path(spark, "warehouse"))
+    tables.warehouse_prices(spark, root).write.parquet(target.path)
     typed = history.import_legacy_history(tables.price_history(spark, root))
-    rows = rows_to_insert(typed, tables.warehouse_prices(spark, root))
-    check_keys(rows)
-    return rows
+    return load_incremental_to(spark, typed, target)[0]
 
 
 def _swap_in(spark: SparkSession, rows: DataFrame, path: str) -> None:

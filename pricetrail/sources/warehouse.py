@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from pricetrail.schemas import WAREHOUSE, WAREHOUSE_KEY
 
-_MISSING = ("PATH_NOT_FOUND", "does not exist", "TABLE_OR_VIEW_NOT_FOUND", "not found", "Table/View")
-
 
 @dataclass
 class Target:
@@ -31,6 +29,15 @@ class Target:
             return spark.read.schema(WAREHOUSE).parquet(self.path)
         return spark.read.jdbc(self.url, self.table, properties=self.properties)
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Asks the file system or the database's catalog; an error to answer is raised."""
+        if self.path:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+            return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        schema, _, name = self.table.rpartition(".")
+        known = spark.read.jdbc(self.url, "information_schema.tables", properties=self.properties).where(F.col("table_name") == name)
+        return bool((known.where(F.col("table_schema") == schema) if schema else known).limit(1).count())
+
     def append(self, rows: DataFrame) -> None:
         if self.path:
             rows.write.mode("append").parquet(self.path)
@@ -40,16 +47,9 @@ class Target:
 
 def read_loaded_keys(spark: SparkSession, target: Target, keys=WAREHOUSE_KEY) -> DataFrame:
     """The key columns of every warehouse row; an empty frame only when the target is missing."""
-    try:
-        df = target.read(spark).select(*keys)
-        df.schema  # resolves the source now, so a missing target is detected here
-        if target.path:
-            df.limit(1).collect()
-        return df
-    except Exception as e:
-        if any(m in str(e) for m in _MISSING):
-            return spark.createDataFrame([], WAREHOUSE).select(*keys)
-        raise
+    if not target.exists(spark):
+        return spark.createDataFrame([], WAREHOUSE).select(*keys)
+    return target.read(spark).select(*keys)
 
 
 def loaded_keys_for(spark: SparkSession, target: Target, incoming: DataFrame, keys=WAREHOUSE_KEY,
