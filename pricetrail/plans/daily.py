@@ -59,7 +59,7 @@ def daily_run_at(spark: SparkSession, day: dt.date, responses: DataFrame, feed_t
     good = capture.counted_responses(todays).where(F.col("good")).drop("n", "good", "day", "latest_at")
     deals, lookups, stores = feed_tables
     # A day joins the history only once all three entities were captured; an incomplete
-    # day is left for a later rerun of that day (its deals never pass the watermark alone).
+    # day is left for a later rerun of that day.
     complete = set(feed.ENTITIES) <= written
     if complete:
         deals = deals.unionByName(feed.deal_feed_rows(good))
@@ -68,12 +68,20 @@ def daily_run_at(spark: SparkSession, day: dt.date, responses: DataFrame, feed_t
     summary.append((day, "capture", "day", "complete" if complete else "incomplete", None))
 
     before = set(history_store.committed_days(spark, paths["history"]))
-    hist = refresh.refresh_history_at(spark, paths["history"], deals, lookups, stores)
-    added = sorted(set(history_store.committed_days(spark, paths["history"])) - before)
-    new_rows = hist.where(F.col("date").isin(added)) if added else hist.limit(0)
-    summary.append((day, "refresh", "history", "written" if added else "current", new_rows.count()))
+    refresh.refresh_history_at(spark, paths["history"], deals, lookups, stores)
+    if complete and day not in history_store.committed_days(spark, paths["history"]):
+        # Later days came first, so the refresh, which only looks past the latest day, left this one out.
+        refresh.replay_days_at(spark, paths["history"], deals, lookups, stores, [day])
+    added = set(history_store.committed_days(spark, paths["history"])) - before
+    new_rows = history_store.read_history(spark, paths["history"], added).count()
+    summary.append((day, "refresh", "history", "written" if added else "current", new_rows))
 
-    inserted, quarantined = load_clean_rows(spark, hist, paths["target"], paths["quarantine"])
+    inserted = quarantined = 0
+    to_load = history_store.days_to_load(spark, paths["history"])
+    if to_load:
+        rows = history_store.read_history(spark, paths["history"], to_load)
+        inserted, quarantined = load_clean_rows(spark, rows, paths["target"], paths["quarantine"])
+        history_store.record_loaded(spark, paths["history"], to_load)
     summary.append((day, "load", "warehouse", "inserted", inserted))
     summary.append((day, "load", "quarantine", "quarantined", quarantined))
     log.info("daily run %s: %s", day, summary)

@@ -26,6 +26,10 @@ COMMITS = T.StructType([
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
+# Which write of each day the warehouse load has taken.
+LOAD_LOG = "_loads"
+LOADS = T.StructType([T.StructField("day", T.DateType(), True), T.StructField("run_id", T.StringType(), True)])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -56,6 +60,20 @@ def commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMITS).parquet(log)
 
 
+def days_to_load(spark: SparkSession, path: str) -> list:
+    """Committed days whose latest write `record_loaded` has not noted yet."""
+    latest = commits(spark, path).groupBy("day").agg(F.max_by(F.struct("rows", "run_id"), "committed_at").alias("c"))
+    log = f"{path.rstrip('/')}/{LOAD_LOG}"
+    done = {(r["day"], r["run_id"]) for r in spark.read.schema(LOADS).parquet(log).distinct().collect()} if _exists(spark, log) else set()
+    return [r["day"] for r in latest.where("c.rows > 0").collect() if (r["day"], r["c"]["run_id"]) not in done]
+
+
+def record_loaded(spark: SparkSession, path: str, days: list) -> None:
+    """Note that the warehouse holds the latest write of `days`, so later loads skip them."""
+    latest = commits(spark, path).where(_day_filter(days)(F.col("day"))).groupBy("day").agg(F.max_by("run_id", "committed_at").alias("run_id"))
+    latest.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{LOAD_LOG}")
+
+
 def latest_commits(spark: SparkSession, path: str) -> dict:
     """{day: rows of its latest commit}, one entry per committed day (0 for a cleared day)."""
     latest = commits(spark, path).groupBy("day").agg(F.max_by("rows", "committed_at").alias("rows"))
@@ -67,16 +85,17 @@ def committed_days(spark: SparkSession, path: str) -> list:
     return [d for d, n in latest_commits(spark, path).items() if n > 0]
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of the history (an empty typed frame when there is none).
+def read_history(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """The committed rows of the history, or of `days` only (an empty typed frame when there is none).
 
     The committed-day list has one entry per calendar day, so it is collected and used as
     a partition filter: only committed partitions are listed and scanned.
     """
-    days = committed_days(spark, path)
+    committed = committed_days(spark, path)
+    days = committed if days is None else [d for d in committed if d in days]
     if not days:
         return spark.createDataFrame([], HISTORY)
-    return spark.read.schema(HISTORY).parquet(path).where(_day_filter(days)).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY).parquet(path).where(_day_filter(days)(F.col("date"))).select(*HISTORY_COLUMNS)
 
 
 def watermark(spark: SparkSession, path: str, default: str = "1900-01-01") -> dt.date:
@@ -92,10 +111,15 @@ def _record_commits(spark: SparkSession, path: str, counts: list) -> None:
     spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{COMMIT_LOG}")
 
 
-def _day_filter(days: list) -> F.Column:
+def _day_filter(days: list):
+    """A test of a day column for being one of `days`, where None stands for a NULL day."""
     dated = [d for d in days if d is not None]
-    keep = F.col("date").isin(dated) if dated else F.lit(False)
-    return keep | F.col("date").isNull() if any(d is None for d in days) else keep
+
+    def test(day: F.Column) -> F.Column:
+        keep = day.isin(dated) if dated else F.lit(False)
+        return keep | day.isNull() if None in days else keep
+
+    return test
 
 
 def write_days(rows: DataFrame, path: str, days: list) -> list:
@@ -103,23 +127,19 @@ def write_days(rows: DataFrame, path: str, days: list) -> list:
 
     `rows` must hold only rows of `days`. The write is one Spark job whose partitions are
     moved into place at job commit; the per-day counts recorded in the commit log are
-    read back from the written partitions. Rows are hash-partitioned by date and a salt of
-    the deal, with as many salts per day as there are shuffle partitions per written day,
-    so a large day is split over many tasks and files and no sampling pass is needed.
-    Returns [(day, rows)].
+    read back from the written partitions. Spark gathers each day and splits a large one,
+    so tasks and files follow the data's size. Returns [(day, rows)].
     """
     spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = max(1, -(-parts // max(1, len(days))))
     (
         rows.select(*HISTORY_COLUMNS)
-        .repartition(F.col("date"), F.pmod(F.xxhash64("deal_id", "store_id"), F.lit(salts)))
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
     )
-    stored = spark.read.schema(HISTORY).parquet(path).where(_day_filter(days))
+    stored = spark.read.schema(HISTORY).parquet(path).where(_day_filter(days)(F.col("date")))
     counts = {r["date"]: r["n"] for r in stored.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
     result = [(d, counts.get(d, 0)) for d in days]
     _record_commits(spark, path, result)
@@ -159,8 +179,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# Read-side marker for a quoted empty field, so empty strings stay distinct from NULLs.
-_EMPTY_MARK = "\u0000"
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -174,13 +192,18 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by export_csv with an explicit schema (multi-line fields allowed)."""
+    """Read CSV written by export_csv with an explicit schema (multi-line fields allowed).
+
+    A quoted empty field is read as a marker made for this read, which no field can hold,
+    so empty strings stay distinct from NULLs.
+    """
+    empty = uuid.uuid4().hex
     raw = (
         spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-        .option("emptyValue", _EMPTY_MARK).option("enforceSchema", "false").csv(path)
+        .option("emptyValue", empty).option("enforceSchema", "false").csv(path)
     )
     return raw.select(*[
-        (F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+        (F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
         for f in schema.fields
     ])
 
