@@ -28,44 +28,46 @@ def title_grams(titles: DataFrame, column: str = "norm") -> DataFrame:
     return titles.withColumn("grams", F.array_distinct(F.transform(starts, lambda i: F.substring(t, i, 3))))
 
 
-# 20 bands of 5 MinHash values: a pair at similarity 0.9 is missed with probability
-# (1 - 0.9^5)^20, about 2e-8; candidates are then verified exactly.
-BANDS, ROWS = 20, 5
-
-
-def minhash_bands(grams: DataFrame, key: str, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """(key, band, bucket) rows: each band hashes `rows` MinHash values of the gram set."""
-    seeds = F.sequence(F.lit(0), F.lit(bands * rows - 1))
-    sig = F.transform(seeds, lambda i: F.array_min(F.transform("grams", lambda g: F.xxhash64(g, i))))
-    band_ids = F.sequence(F.lit(0), F.lit(bands - 1))
-    buckets = F.transform(band_ids, lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows), b).alias("bucket")))
-    return grams.withColumn("sig", sig).select(key, F.inline(buckets))
-
-
 def jaccard(a, b) -> F.Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def similar_titles(lookups: DataFrame, min_similarity: float = 0.7) -> DataFrame:
-    """Pairs of different game ids whose normalised titles have 3-gram Jaccard >= min_similarity.
+def similar_texts(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b, similarity): every pair of different `norm` texts at min_similarity or more.
 
-    Locality-sensitive hashing proposes candidate pairs that share a band bucket; each
-    candidate's similarity is then computed exactly. Pairs at 0.9 or more are found with
-    near certainty; no pair below min_similarity is reported.
+    Two sets that similar must share one of their rarest grams: with the grams of every
+    text in one common order, a match cannot avoid the first n - ceil(min_similarity * n) + 1.
+    Only texts sharing such a gram are compared, so no pair is missed and common grams
+    bring no candidates together.
+    """
+    grams = title_grams(texts.distinct()).select("norm", F.explode("grams").alias("gram"))
+    uses = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("uses"))
+    ordered = grams.join(uses, "gram").groupBy("norm").agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).gram.alias("grams"))
+    n = F.size("grams")
+    # The small allowance keeps a product such as 0.9 * 10 from rounding up past its whole number.
+    first = (n - F.ceil(min_similarity * n - 1e-9) + 1).cast("int")
+    keyed = ordered.select("norm", "grams", F.explode(F.slice("grams", F.lit(1), first)).alias("gram"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    pairs = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.norm") < F.col("b.norm")))
+    scored = pairs.select(F.col("a.norm").alias("a"), F.col("b.norm").alias("b"), jaccard("a.grams", "b.grams").alias("similarity"))
+    return scored.where(F.col("similarity") >= min_similarity).distinct()
+
+
+def similar_titles(lookups: DataFrame, min_similarity: float = 0.9) -> DataFrame:
+    """Every pair of different game ids whose normalised titles have 3-gram Jaccard >= min_similarity.
+
+    Distinct titles are compared once, then each is replaced by the games that carry it.
     """
     titles = lookups.where(F.col("info.game_id").isNotNull() & F.col("info.title").isNotNull()).groupBy(
         F.col("info.game_id").alias("game_id")
     ).agg(F.min("info.title").alias("title"))
-    grams = title_grams(titles.withColumn("norm", fold_title("title"))).select("game_id", "grams")
-    bands = minhash_bands(grams, "game_id")
-    a, b = bands.alias("a"), bands.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.game_id") < F.col("b.game_id"))).select(
-        F.col("a.game_id").alias("game_a"), F.col("b.game_id").alias("game_b")
-    ).distinct()
-    ga = grams.select(F.col("game_id").alias("game_a"), F.col("grams").alias("ga"))
-    gb = grams.select(F.col("game_id").alias("game_b"), F.col("grams").alias("gb"))
-    scored = pairs.join(ga, "game_a").join(gb, "game_b").select("game_a", "game_b", jaccard("ga", "gb").alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity)
+    named = titles.select("game_id", fold_title("title").alias("norm")).checkpoint()
+    same = named.select(F.col("norm").alias("a"), F.col("norm").alias("b"), F.lit(1.0).alias("similarity")).distinct()
+    pairs = similar_texts(named.select("norm"), min_similarity).union(same)
+    games = pairs.join(named.toDF("x", "a"), "a").join(named.toDF("y", "b"), "b")
+    return games.where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))).select(
+        F.least("x", "y").alias("game_a"), F.greatest("x", "y").alias("game_b"), "similarity"
+    )
 
 
 def identity_links(lookups: DataFrame) -> DataFrame:
@@ -95,8 +97,8 @@ def game_identity_clusters(lookups: DataFrame) -> DataFrame:
     )
 
 
-def current_game_catalog(lookups: DataFrame) -> DataFrame:
-    """The latest known details of every game, with first and last day seen.
+def game_catalog(lookups: DataFrame) -> DataFrame:
+    """The latest known details of every game, with first and last day seen and all `days` listed.
 
     Details come from the game's latest day; several rows that day resolve to the
     smallest lowest-ever price (unknown last), then the smallest title. One min() over a
@@ -121,20 +123,30 @@ def current_game_catalog(lookups: DataFrame) -> DataFrame:
         F.min(pick).alias("p"),
         F.min("capture_day").alias("first_seen"),
         F.max("capture_day").alias("last_seen"),
-        F.countDistinct("capture_day").alias("days_listed"),
+        F.collect_set("capture_day").alias("days"),
     )
     return agg.select(
         "game_id", F.col("p.title").alias("title"), F.col("p.app").alias("steam_app_id"),
-        F.col("p.price").alias("cheapest_price_ever"), "first_seen", "last_seen", "days_listed",
+        F.col("p.price").alias("cheapest_price_ever"), "first_seen", "last_seen", "days",
     )
 
 
+def with_days_counted(catalog: DataFrame) -> DataFrame:
+    """The catalog with `days_listed`, the number of days, in place of the days themselves."""
+    return catalog.withColumn("days_listed", F.size("days").cast("bigint")).drop("days")
+
+
+def current_game_catalog(lookups: DataFrame) -> DataFrame:
+    """The latest known details of every game, with first and last day seen and the days it was listed."""
+    return with_days_counted(game_catalog(lookups))
+
+
 def merge_catalog(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a catalog computed from new lookup days into the current catalog.
 
     Games only in `current` are kept, new games added, and changed games updated: the
-    side seen later supplies the details, first_seen is the earlier, and days_listed
-    adds up (the batch covers days not merged before).
+    side seen later supplies the details, first_seen is the earlier, and the days listed
+    are united, so merging a day again changes nothing. A batch holds whole days.
     """
     c, b = current.alias("c"), batch.alias("b")
     later = F.col("b.last_seen") >= F.coalesce(F.col("c.last_seen"), F.col("b.last_seen"))
@@ -146,5 +158,5 @@ def merge_catalog(current: DataFrame, batch: DataFrame) -> DataFrame:
         pick("title"), pick("steam_app_id"), pick("cheapest_price_ever"),
         F.least("c.first_seen", "b.first_seen").alias("first_seen"),
         F.greatest("c.last_seen", "b.last_seen").alias("last_seen"),
-        (F.coalesce("c.days_listed", F.lit(0)) + F.coalesce("b.days_listed", F.lit(0))).alias("days_listed"),
+        F.array_union(F.coalesce("c.days", F.array()), F.coalesce("b.days", F.array())).alias("days"),
     )

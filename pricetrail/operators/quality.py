@@ -127,45 +127,23 @@ def history_duplicates(legacy: DataFrame) -> DataFrame:
     return per_day.withColumn("extra", F.col("rows") - F.col("distinct_rows")).where(F.col("extra") > 0)
 
 
-def _encode(*cols) -> F.Column:
-    return F.to_json(F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)]))
-
-
-def _cells(df: DataFrame, keys, columns, side: str) -> DataFrame:
-    """One row per (key, column index, encoded value) of the given rows."""
-    cells = [F.struct(F.lit(i).alias("col"), _encode(c).alias("val")) for i, c in enumerate(columns)]
-    return df.select(*keys, F.inline(F.array(*cells))).withColumn("side", F.lit(side))
-
-
-def _one_sided(h: DataFrame, w: DataFrame, keys, value_cols) -> DataFrame:
-    """(key, value...) combinations present on one side only; a grouped count of sides."""
-    both = h.withColumn("side", F.lit("h")).unionByName(w.withColumn("side", F.lit("w")))
-    seen = both.groupBy(*keys, *value_cols).agg(F.countDistinct("side").alias("sides"))
-    return seen.where(F.col("sides") < 2)
-
-
 def history_vs_warehouse_diff(history: DataFrame, warehouse: DataFrame, keys=WAREHOUSE_KEY) -> DataFrame:
     """Keys held on both sides whose distinct rows differ, naming the differing columns.
 
-    Whole rows are compared first (encoded as JSON text, so NULL equals NULL); only the
-    keys whose row sets differ are then split into per-column cells, so the wide
-    comparison touches the few disagreeing keys rather than every row.
+    Both sides are grouped once by key. A key's distinct rows per side (one, save for
+    repeated loads) are combined before the shuffle and compared in place, NULL equal to NULL.
     """
     columns = [c for c in HISTORY_COLUMNS if c not in keys]
-    both = history.select(*keys).distinct().join(warehouse.select(*keys).distinct(), list(keys))
-    h = history.join(both, list(keys), "left_semi").select(*keys, *columns)
-    w = warehouse.join(both, list(keys), "left_semi").select(*keys, *columns)
-    rows_h = h.select(*keys, _encode(*columns).alias("row")).distinct()
-    rows_w = w.select(*keys, _encode(*columns).alias("row")).distinct()
-    differ = _one_sided(rows_h, rows_w, keys, ["row"]).select(*keys).distinct()
-    ch = _cells(h.join(differ, list(keys), "left_semi").distinct(), keys, columns, "h").drop("side")
-    cw = _cells(w.join(differ, list(keys), "left_semi").distinct(), keys, columns, "w").drop("side")
-    odd_cols = _one_sided(ch, cw, keys, ["col", "val"]).select(*keys, "col").distinct()
-    names = F.array(*[F.lit(c) for c in columns])
-    per_key = differ.join(odd_cols, list(keys), "left").groupBy(*keys).agg(
-        F.sort_array(F.collect_set("col")).alias("idx")
+    row = F.struct(*columns)
+    both = history.select(*keys, row.alias("row"), F.lit("h").alias("side")).union(warehouse.select(*keys, row, F.lit("w")))
+    held = both.dropna(subset=list(keys)).groupBy(*keys).agg(*[
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("row")))).alias(side) for side in "hw"
+    ])
+    differ = held.where((F.size("h") > 0) & (F.size("w") > 0) & (F.col("h") != F.col("w")))
+    values = lambda side, c: F.sort_array(F.array_distinct(F.col(side)[c]))
+    return differ.select(
+        *keys, F.array_compact(F.array(*[F.when(values("h", c) != values("w", c), F.lit(c)) for c in columns])).alias("differing")
     )
-    return per_key.select(*keys, F.transform("idx", lambda i: F.element_at(names, i + 1)).alias("differing"))
 
 
 def warehouse_key_repair(warehouse: DataFrame, keys=WAREHOUSE_KEY) -> DataFrame:

@@ -1,13 +1,12 @@
 """Approximate aggregates that stay cheap at any scale.
 
 Distinct counts use HyperLogLog and quantiles Spark's percentile sketch; both merge
-partial sketches map-side. Frequent games use mergeable Misra-Gries summaries: each task
-keeps at most k counters, so only k rows per task are shuffled however many games exist.
+partial sketches map-side. Frequent games use Spark's frequent-items sketch: each task keeps
+a fixed number of counters, so its shuffled state stays small however many games exist.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,46 +37,19 @@ def approx_price_quantiles(offers: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-# Counters per task: the summed estimate undercounts by at most n / (k + 1).
-HEAVY_HITTER_COUNTERS = 4000
-COUNTER_SCHEMA = "game_id string, cnt long, part_rows long"
+# Items a frequency sketch tracks; each estimate is then within 0.025% of all rows.
+TRACKED_ITEMS = 10_000
 
 
-def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, drop non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _counters(k: int):
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf["game_id"].value_counts()
-            counts = _reduce_counters(counts.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"game_id": counts.index.astype(object), "cnt": counts.to_numpy(dtype="int64"), "part_rows": 0})
-        yield pd.concat([out, pd.DataFrame({"game_id": [None], "cnt": [0], "part_rows": [rows]})], ignore_index=True)
-
-    return summarise
-
-
-def frequent_games(offers: DataFrame, min_share: float = 0.001, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def frequent_games(offers: DataFrame, min_share: float = 0.001, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Games holding at least `min_share` of all offers, with estimated counts, in one pass.
 
-    Every game at or above min_share is reported; none below min_share / 2 is; each
-    estimate is within n / (k + 1) of the exact count (k = 4000 gives 0.025% of n).
-    The per-task summaries (at most k + 1 rows per task) are checkpointed to the shared
-    folder, so the data is read once for both the total row count and the estimates.
+    Every game at or above min_share is reported; none below min_share / 2 is. Fewer than
+    2 / min_share games can reach the threshold, so the sketch is asked for that many.
     """
-    games = offers.where(F.col("game_id").isNotNull()).select("game_id")
-    summaries = games.mapInPandas(_counters(k), COUNTER_SCHEMA).checkpoint(eager=True)
-    n = summaries.agg(F.sum("part_rows")).first()[0] or 0
-    error = n / (k + 1)
-    threshold = max(min_share * n - error, min_share * n / 2)
-    est = summaries.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(F.sum("cnt").alias("est_offers"))
-    return est.where(F.col("est_offers") >= F.lit(threshold)).select("game_id", F.col("est_offers").cast("bigint").alias("est_offers"))
+    top = F.expr(f"approx_top_k(game_id, {int(2 / min_share)}, {tracked})").alias("top")
+    sketch = offers.where(F.col("game_id").isNotNull()).agg(top, F.count(F.lit(1)).alias("n"))
+    found = sketch.select("n", F.inline("top"))
+    return found.where(F.col("count") >= 0.75 * min_share * F.col("n")).select(
+        F.col("item").alias("game_id"), F.col("count").alias("est_offers")
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import forecast, identity, intervals, offers, pricing, sketches, snapshot, stores
 from pricetrail.operators.enrich import price_facts as _price_facts
+from pricetrail.plans import load
+from pricetrail.session import scratch_path
 from pricetrail.sources import tables
 
 
@@ -142,7 +144,8 @@ def game_identity_clusters(spark, root):
 
 
 def current_game_catalog(spark, root):
-    return identity.current_game_catalog(tables.game_lookups(spark, root))
+    """Merges every captured lookup day into a fresh catalog table and returns the catalog."""
+    return load.merge_game_catalog_at(spark, tables.game_lookups(spark, root), scratch_path(spark, "catalog"))
 
 
 def next_sale_forecast(spark, root):

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators import history, quality
+from pricetrail.operators import history, identity, quality
 from pricetrail.schemas import HISTORY_COLUMNS, WAREHOUSE, WAREHOUSE_KEY
 from pricetrail.session import scratch_path
 from pricetrail.sources import tables
@@ -67,15 +67,20 @@ def load_incremental(spark: SparkSession, root: str) -> DataFrame:
 def _swap_in(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Replace the table at `path` with `rows`, which may be read from `path` itself.
 
-    The rows are first written to a staging folder beside the table, then copied over
-    the table, and the staging folder (made here) is removed.
+    The rows are written whole beside the table, then the two folders change names, so no
+    reader ever meets a half-written table. The old table stays beside the new one.
     """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(staging)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    run = uuid.uuid4().hex[:12]
+    table, new, old = path.rstrip("/"), f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    rows.write.parquet(new)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = at(table).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(at(table), at(old)):
+        raise OSError(f"{table} could not be set aside; the new rows are in {new}")
+    if not files.rename(at(new), at(table)):
+        files.rename(at(old), at(table))
+        raise OSError(f"{new} could not take the place of {table}, which is unchanged")
+    log.info("%s replaced; its earlier rows are in %s", table, old)
 
 
 def repair_warehouse_at(spark: SparkSession, path: str) -> DataFrame:
@@ -100,23 +105,17 @@ def dedupe_history_to(legacy: DataFrame, path: str) -> DataFrame:
 
 
 def merge_game_catalog_at(spark: SparkSession, new_lookups: DataFrame, path: str) -> DataFrame:
-    """Merge the catalog of newly captured lookup days into the catalog table at `path`.
+    """Merge the catalog of captured lookup days into the catalog table at `path`; returns the catalog.
 
-    Changed games are updated and new ones added; a missing table starts empty.
+    Changed games are updated and new ones added; a missing table starts empty. Merging
+    the same days again changes nothing.
     """
-    from pricetrail.operators.identity import current_game_catalog, merge_catalog
-
-    batch = current_game_catalog(new_lookups)
-    try:
-        current = spark.read.parquet(path)
-        current.schema
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        batch.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    _swap_in(spark, merge_catalog(current, batch), path)
-    return spark.read.parquet(path)
+    batch = identity.game_catalog(new_lookups)
+    if Target(path=path).exists(spark):
+        _swap_in(spark, identity.merge_catalog(spark.read.parquet(path), batch), path)
+    else:
+        batch.write.parquet(path)
+    return identity.with_days_counted(spark.read.parquet(path))
 
 
 def load_csv_exports(spark: SparkSession, prefix: str, target: Target, legacy_escapes: bool = False):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators import history, quality, ranking
 from pricetrail.operators.enrich import price_facts
+from pricetrail.plans import load, refresh
+from pricetrail.session import scratch_path
 from pricetrail.sources import tables
 
 
@@ -47,11 +49,16 @@ def title_variants(spark, root):
 
 
 def history_duplicates(spark, root):
-    return quality.history_duplicates(tables.price_history(spark, root))
+    """Writes the history with one copy of each row; returns the extra copies per day."""
+    return load.dedupe_history_to(tables.price_history(spark, root), scratch_path(spark, "history-once"))
 
 
 def quarantine_bad_deals(spark, root):
-    return quality.quarantine_bad_deals(tables.deal_feed(spark, root))
+    """Writes clean and failing deal records apart; returns the failing ones with their reasons."""
+    bad = load.split_bad_deals_to(
+        tables.deal_feed(spark, root), scratch_path(spark, "clean-deals"), scratch_path(spark, "quarantined-deals")
+    )
+    return bad.select("capture_day", "ingested_at", "deal_id", "game_id", "store_id", "reasons")
 
 
 def capture_gaps(spark, root):
@@ -74,8 +81,8 @@ def typed_history(spark, root) -> DataFrame:
 
 
 def import_legacy_history(spark, root):
-    """The legacy text history typed into the 17 history columns (every row kept)."""
-    return typed_history(spark, root)
+    """Writes the legacy text history, typed and partitioned by date; returns its rows (all are kept)."""
+    return refresh.import_legacy_history_to(tables.price_history(spark, root), scratch_path(spark, "history"))
 
 
 def conform_to_warehouse(spark, root):
@@ -122,4 +129,8 @@ def history_vs_warehouse_diff(spark, root):
 
 
 def warehouse_key_repair(spark, root):
-    return quality.warehouse_key_repair(tables.warehouse_prices(spark, root))
+    """Repairs a copy of the warehouse in place; returns its rows, those of conflicting keys marked."""
+    path = scratch_path(spark, "warehouse")
+    tables.warehouse_prices(spark, root).write.parquet(path)
+    load.repair_warehouse_at(spark, path)
+    return quality.warehouse_key_repair(spark.read.parquet(path))

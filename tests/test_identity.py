@@ -113,10 +113,10 @@ def test_merging_day_batches_equals_full_catalog(spark, sf001):
     lookups = tables.game_lookups(spark, sf001)
     days = sorted(r[0] for r in lookups.select("capture_day").distinct().collect())
     cut = days[len(days) // 2]
-    first = identity.current_game_catalog(lookups.where(F.col("capture_day") <= F.lit(cut)))
-    second = identity.current_game_catalog(lookups.where(F.col("capture_day") > F.lit(cut)))
+    first = identity.game_catalog(lookups.where(F.col("capture_day") <= F.lit(cut)))
+    second = identity.game_catalog(lookups.where(F.col("capture_day") > F.lit(cut)))
     merged = identity.merge_catalog(first, second)
-    assert rows_of_spark(merged) == rows_of_spark(identity.current_game_catalog(lookups))
+    assert rows_of_spark(identity.with_days_counted(merged)) == rows_of_spark(identity.current_game_catalog(lookups))
 
 
 def test_catalog_table_merge(spark, sf001, workdir):
@@ -125,9 +125,9 @@ def test_catalog_table_merge(spark, sf001, workdir):
     lookups = tables.game_lookups(spark, sf001)
     days = sorted(r[0] for r in lookups.select("capture_day").distinct().collect())
     path = os.path.join(workdir, "catalog")
-    for lo, hi in [(days[0], days[10]), (days[11], days[40]), (days[41], days[-1])]:
-        load.merge_game_catalog_at(spark, lookups.where(F.col("capture_day").between(lo, hi)), path)
-    assert rows_of_spark(spark.read.parquet(path)) == rows_of_spark(identity.current_game_catalog(lookups))
+    for lo, hi in [(days[0], days[10]), (days[11], days[40]), (days[41], days[-1]), (days[20], days[50])]:
+        merged = load.merge_game_catalog_at(spark, lookups.where(F.col("capture_day").between(lo, hi)), path)
+    assert rows_of_spark(merged) == rows_of_spark(identity.current_game_catalog(lookups))
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])

@@ -42,19 +42,22 @@ def test_quantiles_within_rank_tolerance(spark, request, data):
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
 
 
-@pytest.mark.parametrize("data", ["sf001", "odd"])
-@pytest.mark.parametrize("k", [sketches.HEAVY_HITTER_COUNTERS, 300])
-def test_frequent_games_bounds(spark, request, data, k):
-    root = request.getfixturevalue(data)
-    offers = daily_offers(tables.deal_feed(spark, root)).where(F.col("game_id").isNotNull())
-    exact = {r["game_id"]: r["count"] for r in offers.groupBy("game_id").count().collect()}
+def _check_frequent(offers):
+    exact = {r["game_id"]: r["count"] for r in offers.where("game_id IS NOT NULL").groupBy("game_id").count().collect()}
     n = sum(exact.values())
-    got = {r["game_id"]: r["est_offers"] for r in sketches.frequent_games(offers.repartition(5), 0.001, k).collect()}
-    err = n / (k + 1)
-    for g, c in exact.items():
-        if c >= 0.001 * n and err <= 0.0005 * n:
-            assert g in got
-        if c < 0.0005 * n:
-            assert g not in got
-    for g, e in got.items():
-        assert exact[g] - err <= e <= exact[g]
+    got = {r["game_id"]: r["est_offers"] for r in sketches.frequent_games(offers).collect()}
+    assert {g for g, c in exact.items() if c >= 0.001 * n} <= set(got)
+    for g, estimate in got.items():
+        assert exact[g] >= 0.0005 * n and abs(estimate - exact[g]) <= 0.0005 * n
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_frequent_games_bounds(spark, request, data):
+    _check_frequent(daily_offers(tables.deal_feed(spark, request.getfixturevalue(data))).repartition(5))
+
+
+def test_frequent_games_among_more_games_than_the_sketch_tracks(spark):
+    # Made up: 100,000 games seen once, and games 0 to 299 seen about 5 to 1,000 times more.
+    rare = spark.range(100_000).select(F.col("id").cast("string").alias("game_id"))
+    often = spark.range(300).select(F.col("id").cast("string").alias("game_id"), F.explode(F.sequence(F.lit(1), (1000 / (F.col("id") % 200 + 1)).cast("int"))))
+    _check_frequent(rare.union(often.select("game_id")).repartition(7))
