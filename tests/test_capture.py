@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.plans import capture, capture_sql
-from pricetrail.sources import tables
+from pricetrail.sources import feed, tables
 from pricetrail.sources.snapshots import read_snapshots, snapshot_days
 from tests.oracle import assert_same, connect
 
@@ -64,3 +64,12 @@ def test_split_responses_writes_quarantine_apart(spark, odd, workdir):
     assert spark.read.parquet(good).count() == n_good
     assert spark.read.parquet(bad).count() == verdicts.count() - n_good
     assert spark.read.parquet(bad).where(F.col("verdict").isin("ok", "empty")).count() == 0
+
+
+def test_only_complete_json_arrays_are_usable(spark):
+    # Made-up answers: text after the array, a repeated field name, a constant that JSON lacks, 20 MB of digits.
+    long = "[" + ",".join(["1234567890"] * 2_000_000) + "]"
+    bodies = ['[{"a":1}] tail', '[{"a":1,"a":2}]', "[NaN]", "{}", "[]", "[1", "", None, long]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r["i"]: r["n"] for r in df.select("i", feed.array_length("body").alias("n")).collect()}
+    assert got == {0: None, 1: 1, 2: None, 3: None, 4: 0, 5: None, 6: None, 7: None, 8: 2_000_000}
