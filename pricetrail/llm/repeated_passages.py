@@ -26,6 +26,7 @@ from pricetrail.session import scratch_path
 WIDTH = 200
 GRAM = 64
 SHARD_BYTES = 512 << 10
+PIECE_BYTES = 128 << 10  # hashed at a time, so that the hashes stay in a processor's cache
 FILTER_BITS = 27  # of the fixed-size filter of names that occur again
 BITMAP_BITS = 15  # of one of Spark's bitmaps, which together make up the filter
 
@@ -53,7 +54,14 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 def named_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of WIDTH bytes with one name: text, first and last start in it, name, and
-    whether the run may repeat a string within itself."""
+    whether the run may repeat a string within itself. Whole texts are taken PIECE_BYTES or more at a time."""
+    piece = np.cumsum([0, *map(len, texts)]) // PIECE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+    found = [(begin, _runs_of_piece(texts[begin:end])) for begin, end in zip(cuts, cuts[1:])]
+    return np.concatenate([runs[0] + begin for begin, runs in found]), *(np.concatenate([runs[k] for _, runs in found]) for k in range(1, 5))
+
+
+def _runs_of_piece(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     if lengths.sum() < WIDTH:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
@@ -84,16 +92,17 @@ def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["name", "n"])
 
 
-def _name_filter(names: DataFrame) -> bytes:
-    """A bit for each leading FILTER_BITS bits of the `name`s: a fixed size for any number of them."""
+def _name_filter(names: DataFrame, total: str) -> tuple[bytes, int]:
+    """A bit for each leading FILTER_BITS bits of the `name`s, a fixed size for any number of them,
+    and the sum of the column `total`."""
     slot = F.shiftrightunsigned("name", 64 - FILTER_BITS)
     low = slot.bitwiseAND((1 << BITMAP_BITS) - 1)
-    maps = names.groupBy(F.shiftright(slot, BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(low).alias("bits")).collect()
+    maps = names.groupBy(F.shiftright(slot, BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(low).alias("bits"), F.sum(total)).collect()
     size = 1 << (BITMAP_BITS - 3)
     out = bytearray(1 << (FILTER_BITS - 3))
-    for part, bits in maps:
+    for part, bits, _ in maps:
         out[part * size : (part + 1) * size] = bits
-    return bytes(out)
+    return bytes(out), sum(n for *_, n in maps)
 
 
 def _found_runs(texts: list[bytes], names_wanted: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
@@ -191,7 +200,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     docs = documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     names = documents.select("text").mapInArrow(_count_names, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    again = spark.sparkContext.broadcast(_name_filter(names.where("n > 1")))
+    again = spark.sparkContext.broadcast(_name_filter(names.where("n > 1"), "n")[0])
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,9 +216,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long").write.parquet(path)
     runs = spark.read.parquet(path)
     distinct = runs.groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"))
-    alone = distinct.where("copies = 1")
-    single = spark.sparkContext.broadcast(_name_filter(alone))
-    shards = 1 + (alone.agg(F.sum("length")).first()[0] or 0) // SHARD_BYTES
+    alone, size = _name_filter(distinct.where("copies = 1"), "length")
+    single = spark.sparkContext.broadcast(alone)
+    shards = 1 + size // SHARD_BYTES
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each slice and shard, with the runs that this task hasn't sent yet."""
