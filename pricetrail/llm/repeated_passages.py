@@ -105,12 +105,16 @@ def _name_filter(names: DataFrame, total: str) -> tuple[bytes, int]:
     return bytes(out), sum(n for *_, n in maps)
 
 
+def _passes(names: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Which names the filter lets through: all that are in it, and a few others."""
+    slot = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (np.frombuffer(wanted, np.uint8)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _found_runs(texts: list[bytes], names_wanted: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
     """Text, start, name, bytes and digest of each run whose name the filter lets through."""
     text, begin, end, names, _ = named_runs(texts)
-    slot = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    bits = np.frombuffer(names_wanted, np.uint8)
-    hit = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+    hit = np.flatnonzero(_passes(names, names_wanted))
     runs = [texts[t][b : e + WIDTH] for t, b, e in zip(text[hit].tolist(), begin[hit].tolist(), end[hit].tolist())]
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs)).view(np.int64)
     return text[hit], begin[hit], names[hit].view(np.int64), runs, digests
@@ -215,18 +219,26 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     path = scratch_path(spark, "runs")
     docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long").write.parquet(path)
     runs = spark.read.parquet(path)
-    distinct = runs.groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"))
+    distinct = runs.groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"), F.min("row").alias("row"))
     alone, size = _name_filter(distinct.where("copies = 1"), "length")
     single = spark.sparkContext.broadcast(alone)
     shards = 1 + size // SHARD_BYTES
+    # One document sends each run that has copies, told by a filter over run and document together.
+    sender = F.col("digest").bitwiseXOR(F.xxhash64("row")).alias("name")
+    senders = spark.sparkContext.broadcast(_name_filter(distinct.select(sender, "copies"), "copies")[0])
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each slice and shard, with the runs that this task hasn't sent yet."""
+        """A row for each slice and shard, with the runs that these documents are to send."""
         sent: set[tuple[int, int]] = set()
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                *_, name, found, digest = _found_runs(texts, single.value)
-                new = {key: run for key, run in zip(zip(name.tolist(), digest.tolist()), found) if key not in sent}
+            rows = np.array([xxhash.xxh64_intdigest(row.to_bytes(8, "little"), 42) for row in batch.column(0).to_pylist()], np.uint64)
+            at = 0
+            for texts in text_slices(batch.column(1)):
+                text, _, name, found, digest = _found_runs(texts, single.value)
+                sends = _passes(digest.view(np.uint64) ^ rows[text + at], senders.value)
+                at += len(texts)
+                keys = zip(name.tolist(), digest.tolist())
+                new = {key: run for key, run, own in zip(keys, found, sends.tolist()) if own and key not in sent}
                 sent.update(new)
                 dealt: dict[int, list] = {}
                 for key in new:
@@ -236,7 +248,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "names", "digests", "lengths", "contents"])
 
-    sent = docs.select("text").mapInArrow(send_runs, "shard long, names array<long>, digests array<long>, lengths binary, contents binary")
+    sent = docs.select("row", "text").mapInArrow(send_runs, "shard long, names array<long>, digests array<long>, lengths binary, contents binary")
     searched = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
     whole = distinct.where("copies > 1").select("name", "digest", F.array(F.lit(0).cast("long")).alias("begins"), F.array("length").alias("ends"))
     marked = whole.union(searched)
