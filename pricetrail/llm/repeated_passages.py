@@ -219,7 +219,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     path = scratch_path(spark, "runs")
     docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long").write.parquet(path)
     runs = spark.read.parquet(path)
-    distinct = runs.groupBy("name", "digest").agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"), F.min("row").alias("row"))
+    path = scratch_path(spark, "distinct-runs")
+    grouped = runs.groupBy("name", "digest")
+    grouped.agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"), F.min("row").alias("row")).write.parquet(path)
+    distinct = spark.read.parquet(path)
     alone, size = _name_filter(distinct.where("copies = 1"), "length")
     single = spark.sparkContext.broadcast(alone)
     shards = 1 + size // SHARD_BYTES
