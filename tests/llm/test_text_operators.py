@@ -89,6 +89,22 @@ def test_context_tree_predicts_a_distribution_and_learns():
     assert tree.log10_probability(seen)[:-1].mean() > -0.2  # all but the end, which is new here
 
 
+def test_scores_use_every_gram_of_a_large_corpus(spark, monkeypatch):
+    """More distinct grams than are broadcast. The random letters are made up for the test."""
+    monkeypatch.setattr(lm_scoring, "HOT_GRAMS", 1_000_000, raising=False)
+    letters = np.random.default_rng(3).integers(97, 123, (25, 100_000), dtype=np.uint8)
+    rows = [(i, t.tobytes().decode()) for i, t in enumerate(letters)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).checkpoint()
+    got = {r["doc_id"]: r for r in lm_scoring.score_documents(documents).collect()}
+    training = [t.encode() for i, t in rows if not got[i]["held_out"]]
+    grams, _ = context_tree.text_grams(training, lm_scoring.DEPTH)
+    tree = context_tree.ContextTree({lm_scoring.DEPTH: np.unique(grams, return_counts=True)}, lm_scoring.DEPTH)
+    for i, text in rows[:12]:
+        coded, _ = context_tree.text_grams([text.encode()], lm_scoring.DEPTH)
+        assert np.isclose(got[i]["score"], tree.log10_probability(coded).sum(), rtol=1e-6)
+        assert np.isclose(got[i]["bits_per_byte"], -got[i]["score"] / np.log10(2) / len(coded))
+
+
 def test_word_baseline_equals_direct_counting(documents):
     rows = documents.select("doc_id", "text", (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0).alias("out")).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
