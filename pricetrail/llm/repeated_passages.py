@@ -5,7 +5,9 @@ least hash of the GRAM-byte strings inside it; neighbouring strings mostly share
 name, so a text falls into runs of strings with one name. Only runs whose name occurs
 again can hold a repeat. Runs that occur again as a whole are told by their digests. For
 the others, mostly where copies begin to differ, all runs of the name go to one shard,
-which sorts their suffixes and marks what has WIDTH bytes in common with a neighbour.
+which sorts their suffixes and marks what has WIDTH bytes in common with a neighbour. A
+name with more runs than a few shards hold, as a line has that stands in very many texts,
+is not sorted in one place: its strings are counted by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pricetrail.session import scratch_path
 WIDTH = 200
 GRAM = 64
 SHARD_BYTES = 512 << 10
+CROWDED_SHARDS = 4  # a name whose distinct runs would fill more shards than this is crowded
 PIECE_BYTES = 128 << 10  # hashed at a time, so that the hashes stay in a processor's cache
 FILTER_BITS = 27  # of the fixed-size filter of names that occur again
 BITMAP_BITS = 15  # of one of Spark's bitmaps, which together make up the filter
@@ -163,6 +166,28 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _mark_shard(runs)
 
 
+def _strings(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Run, start in it and hash of every string of WIDTH bytes in the runs."""
+    lengths = np.fromiter(map(len, runs), np.int64, len(runs))
+    counts = lengths - WIDTH + 1
+    run = np.repeat(np.arange(len(runs)), counts)
+    start = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = start + (np.cumsum(lengths) - lengths)[run]
+    grams, hashed = _gram_hashes(np.frombuffer(b"".join(runs), np.uint8)), np.zeros(len(run), np.uint64)
+    for step in [*range(0, WIDTH - GRAM, GRAM), WIDTH - GRAM]:
+        hashed = (hashed ^ (hashed >> np.uint64(29))) * np.uint64(_BASE) + grams[at + step]
+    return run, start, hashed
+
+
+def crowded_names(distinct: DataFrame, shards: int) -> set[int]:
+    """Names whose distinct runs are too many for one shard. They are looked for in overfull shards only."""
+    most = CROWDED_SHARDS * SHARD_BYTES
+    crowded = lambda runs, key: [r[0] for r in runs.groupBy(key.alias("key")).agg(F.sum("length").alias("size")).where(F.col("size") > most).collect()]
+    shard = F.pmod("name", F.lit(shards))
+    full = crowded(distinct, shard)
+    return set(crowded(distinct.where(shard.isin(full)), F.col("name"))) if full else set()
+
+
 def remove_stretches(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int, int]:
     """What is left of the text, and the number of bytes and of separate stretches removed."""
     kept, at, removed, spans, last = [], 0, 0, 0, -1
@@ -230,8 +255,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     sender = F.col("digest").bitwiseXOR(F.xxhash64("row")).alias("name")
     senders = spark.sparkContext.broadcast(_name_filter(distinct.select(sender, "copies"), "copies")[0])
 
-    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each slice and shard, with the runs that these documents are to send."""
+    crowded = crowded_names(distinct, shards)
+
+    def own_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[tuple[int, int], bytes]]:
+        """For each slice, the runs that these documents are to send, by name and digest."""
         sent: set[tuple[int, int]] = set()
         for batch in batches:
             rows = np.array([xxhash.xxh64_intdigest(row.to_bytes(8, "little"), 42) for row in batch.column(0).to_pylist()], np.uint64)
@@ -243,18 +270,40 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 keys = zip(name.tolist(), digest.tolist())
                 new = {key: run for key, run, own in zip(keys, found, sends.tolist()) if own and key not in sent}
                 sent.update(new)
-                dealt: dict[int, list] = {}
-                for key in new:
+                yield new
+
+    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each slice and shard, with its runs."""
+        for new in own_runs(batches):
+            dealt: dict[int, list] = {}
+            for key in new:
+                if key[0] not in crowded:
                     dealt.setdefault(key[0] % shards, []).append(key)
-                packed = [pack_strings([new[key] for key in keys]) for keys in dealt.values()]
-                columns = [list(dealt), *([[key[k] for key in keys] for keys in dealt.values()] for k in (0, 1)), *([p[k] for p in packed] for k in (0, 1))]
-                kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "names", "digests", "lengths", "contents"])
+            packed = [pack_strings([new[key] for key in keys]) for keys in dealt.values()]
+            columns = [list(dealt), *([[key[k] for key in keys] for keys in dealt.values()] for k in (0, 1)), *([p[k] for p in packed] for k in (0, 1))]
+            kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["shard", "names", "digests", "lengths", "contents"])
+
+    def send_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each string in a run with a crowded name."""
+        for new in own_runs(batches):
+            keys = [key for key in new if key[0] in crowded]
+            if keys:
+                run, start, hashed = _strings([new[key] for key in keys])
+                name, digest = np.array(keys, np.int64).T
+                yield pa.record_batch(list(map(pa.array, (name[run], digest[run], start, hashed.view(np.int64)))), names=["name", "digest", "begin", "string"])
 
     sent = docs.select("row", "text").mapInArrow(send_runs, "shard long, names array<long>, digests array<long>, lengths binary, contents binary")
     searched = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
     whole = distinct.where("copies > 1").select("name", "digest", F.array(F.lit(0).cast("long")).alias("begins"), F.array("length").alias("ends"))
     marked = whole.union(searched)
+    if crowded:
+        path = scratch_path(spark, "strings")
+        docs.select("row", "text").mapInArrow(send_strings, "name long, digest long, begin long, string long").write.parquet(path)
+        strings = spark.read.parquet(path)
+        repeated = strings.groupBy("name", "string").count().where("count > 1")
+        begins = strings.join(repeated, ["name", "string"], "left_semi").groupBy("name", "digest").agg(F.collect_list("begin").alias("begins"))
+        marked = marked.union(begins.select("name", "digest", "begins", F.transform("begins", lambda x: x + WIDTH).alias("ends")))
     moved = lambda column: F.transform(column, lambda x: x + F.col("start"))
     found = runs.select("row", "start", "name", "digest").join(marked, ["name", "digest"]).select("row", moved("begins").alias("begins"), moved("ends").alias("ends"))
     stretches = found.groupBy("row").agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends"))

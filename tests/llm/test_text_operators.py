@@ -12,6 +12,7 @@ from pricetrail.llm import (
     byte_bpe, context_tree, decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules,
     repeated_passages, simhash_dedup, suffix_array, toxicity,
 )
+from pricetrail.llm.texts import unpack_numbers
 
 SCHEMA = "doc_id long, text string, lang string, score double, held_out string"
 
@@ -205,7 +206,7 @@ def test_suffix_order_equals_plain_sorting():
         assert suffix_array.suffix_order(text, 1000).tolist() == sorted(range(len(whole)), key=lambda i: whole[i:])
 
 
-def test_repeated_passages_equal_exhaustive_search(stored):
+def _assert_repeats_removed(stored):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in stored.collect()]
     width, counts = repeated_passages.WIDTH, {}
     for _, t in rows:
@@ -224,6 +225,32 @@ def test_repeated_passages_equal_exhaustive_search(stored):
     assert _rows(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(expected, key=repr)
 
 
+def test_repeated_passages_equal_exhaustive_search(stored):
+    _assert_repeats_removed(stored)
+
+
+def test_a_line_in_very_many_texts_does_not_fill_one_shard(spark, tmp_path, monkeypatch):
+    """The line and its surroundings are made up for the test; some surroundings are copied in part."""
+    rng = random.Random(8)
+    line = _words(rng, 50)[:190]
+    texts = [f"{_words(rng, 50)} {line} {_words(rng, 50)}" for _ in range(800)]
+    texts += [t[i : i + 500] + _words(rng, 30) for i, t in enumerate(texts[:60])]
+    path, mark, most = str(tmp_path / "table"), repeated_passages._mark, 120_000
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(path)
+
+    def mark_small_shards(batches):
+        sizes = {}
+        for batch in batches:
+            for shard, lengths in zip(batch["shard"].to_pylist(), batch["lengths"].to_pylist()):
+                sizes[shard] = sizes.get(shard, 0) + int(unpack_numbers(lengths).sum())
+            assert max(sizes.values()) < most
+            yield from mark([batch])
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(repeated_passages, "_mark", mark_small_shards)
+    _assert_repeats_removed(spark.read.parquet(path))
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(stored):
     encode = byte_bpe.word_encoder(byte_bpe.read_ranks(byte_bpe.default_vocabulary()))
     expected = sorted(((r["doc_id"], encode(r["text"] or ""), r["text"] or "") for r in stored.collect()), key=repr)
