@@ -33,9 +33,15 @@ _FURNITURE_WORDS = frozenset(
 )
 # An article or main element is furniture only where it is a reader's comment or an advert.
 _NOT_ARTICLES = frozenset("ad ads advert comment comments reply sponsored related".split())
-_UNREAD = "script|style|noscript|template|svg|math|iframe|object|textarea|select|button|title"
+_UNREAD = "noscript|template|svg|math|iframe|object|textarea|select|button|title"
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_INSIDE = r"[^<]++|<(?!/?(?P=unread)[\s/>])"
+# Scripts, styles and comments without an end run to the end of the page. Of other unread elements without
+# an end only the tag is left out. They may hold elements of their own kind; svg and math may close themselves.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unread>{_UNREAD})\b.*?(?:</(?P=unread)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<unread>{_UNREAD})(?=[\s/>])(?:{_INSIDE}|<(?P=unread)(?:{_INSIDE})*+</(?P=unread)[^>]*>)*+</(?P=unread)[^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z!?][^>]*>""",
     re.I | re.S,
 )

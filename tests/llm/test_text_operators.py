@@ -131,6 +131,15 @@ def test_page_text_leaves_out_page_furniture():
     assert html_text.main_text("") == "" and html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("unread", [
+    '<svg class="i"/>', "<math />", "<button>", "<select>", "<button-group>", "<title-bar>", "<svg><svg>x</svg>y</svg>", "<select><option>x</select>",
+])
+def test_unread_elements_end_where_they_end(unread):
+    page = f"<article><p>First words.</p>{unread}<p>Second words.</p><button>Go</button><p>Third words.</p></article>"
+    assert html_text.main_text(page) == "First words.\n\nSecond words.\n\nThird words."
+    assert html_text.main_text("<article>Kept.<script>var cut = 1; <p>no text") == "Kept."
+
+
 def test_contained_items_equal_exhaustive_search(spark, documents, texts):
     whole = [t for t in texts[:40] if len(t.split()) > 30]
     items = [*(" ".join(t.split()[5:28]) for t in whole), "ab ab", None, "", "never seen words stand in here"]
