@@ -24,12 +24,19 @@ _BREAKS = frozenset(
 )
 # Elements that are followed to their end, to know where a block stands.
 _CONTAINERS = frozenset("article aside dialog div fieldset footer form header main nav ol section span table ul".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form nav".split())
-# Words in class, id and role attributes that mark page furniture.
+_FURNITURE_TAGS = frozenset("aside dialog footer nav".split())
+# Names in class, id and role attributes that mark page furniture, alone or joined with each other and with
+# _POSITIONS. Names with any other word say something else: has-sidebar and no-comments stand at articles.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies"
-    " copyright disclaimer disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo promotion related reply respond search share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " copyright disclaimer disqus footer login nav navbar navigation newsletter notice pager pagination"
+    " promo promotion related reply respond sidebar signup sponsor sponsored subscribe toolbar".split()
+)
+# Names of wrappers that may hold a whole article, as forms do: there, word counts and link density decide.
+_WRAPPERS = frozenset("menu modal popup search share social widget".split())
+_POSITIONS = frozenset(
+    "area bar block body bottom box column container footer global group header inner item items left links list main outer page panel"
+    " post primary right secondary section site text top wrap wrapper".split()
 )
 # An article or main element is furniture only where it is a reader's comment or an advert.
 _NOT_ARTICLES = frozenset("ad ads advert comment comments reply sponsored related".split())
@@ -122,12 +129,13 @@ def is_main_text(features: tuple) -> bool:
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall("".join(filter(None, m.groups())))}
+    names = [{w.lower() for w in _WORD.findall(name)} for m in _NAMES.finditer(attributes) for name in "".join(filter(None, m.groups())).split()]
+    marks = lambda words: any(name & words and name <= _FURNITURE_WORDS | _WRAPPERS | _POSITIONS for name in names)
     if tag in ("article", "main"):
-        return FURNITURE if words & _NOT_ARTICLES else ARTICLE
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or (tag == "header" and outer != ARTICLE):
+        return FURNITURE if marks(_NOT_ARTICLES) else ARTICLE
+    if tag in _FURNITURE_TAGS or marks(_FURNITURE_WORDS) or (tag == "header" and outer != ARTICLE):
         return FURNITURE
-    return outer
+    return min(outer, UNMARKED) if tag == "form" or marks(_WRAPPERS) else outer
 
 
 def text_blocks(html: str) -> list[Block]:

@@ -140,6 +140,16 @@ def test_unread_elements_end_where_they_end(unread):
     assert html_text.main_text("<article>Kept.<script>var cut = 1; <p>no text") == "Kept."
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content has-sidebar"', 'div class="post no-comments"', "form id=aspnetForm", 'div class="widget"', 'section class="post share"',
+])
+def test_long_text_in_a_wrapper_is_kept(wrapper):
+    long = [" ".join(f"{w}{i}" for i in range(60)) for w in ("one", "two", "three")]
+    page = f"<nav><a href=x>Home</a></nav><{wrapper}>{''.join(f'<p>{t}</p>' for t in long)}<ul><li><a href=x>Link</a><li><a href=y>Link</a></ul></{wrapper.split()[0]}>"
+    for kind in ("comments", "site-footer", "comment-list", "cookieNotice"):
+        assert html_text.main_text(f'{page}<div class="{kind}"><p>{long[0]}</p></div>') == "\n\n".join(long)
+
+
 def test_contained_items_equal_exhaustive_search(spark, documents, texts):
     whole = [t for t in texts[:40] if len(t.split()) > 30]
     items = [*(" ".join(t.split()[5:28]) for t in whole), "ab ab", None, "", "never seen words stand in here"]
