@@ -43,6 +43,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+# The registered number of characters of each country's accounts.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+    }.items()
+    for country in countries.split()
+}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}(?![0-9.-])")
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _ANY_DIGIT = re.compile(r"[0-9]")
@@ -83,17 +93,29 @@ def _emails(text: str):
         at = text.find("@", free)
 
 
-def _bank_accounts(text: str):
-    """The longest valid reading of each match: words after the number may look like part of it."""
-    for m in _IBAN.finditer(text):
-        found = m.group()
-        while len(found.replace(" ", "")) >= 15:
-            if mod97(found.replace(" ", "")):
-                yield m.start(), m.start() + len(found)
+def _valid_accounts(text: str, start: int, end: int, registered: bool):
+    """The longest valid reading from each start, of the country's registered length if asked for."""
+    while m := _IBAN.search(text, start, end):
+        found, start = m.group(), m.start() + 1
+        while len(account := found.replace(" ", "")) >= 15:
+            if (not registered or len(account) == _IBAN_LENGTHS.get(account[:2])) and mod97(account):
+                start = m.start() + len(found)
+                yield m.start(), start
                 break
             found = found[:-1].rstrip(" ")
 
 
+def _bank_accounts(text: str):
+    """Accounts of registered length, then any other valid reading between them: words and accounts
+    beside a number may look like part of it."""
+    at = 0
+    for start, end in [*_valid_accounts(text, 0, len(text), True), (len(text), len(text))]:
+        yield from _valid_accounts(text, at, start, False)
+        if start < end:
+            yield start, end
+        at = end
+
+
 def _confirmed(text: str):
     for start, end in _emails(text):
         yield start, end, "email"

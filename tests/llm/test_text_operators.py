@@ -177,6 +177,14 @@ def test_personal_data_spans_and_masks():
     assert personal_data.find_personal_data("4111 1111 1111 1112 @ a@b") == []
 
 
+def test_every_bank_account_in_a_row_is_found():
+    # Example accounts with valid check digits, in made-up surroundings.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    assert personal_data.mask(f"{german} {british} {german}") == "[IBAN] [IBAN] [IBAN]"
+    for before in ("ID42", "NR10 AB12", "XX00"):
+        assert personal_data.mask(f"{before} {german} PAID") == f"{before} [IBAN] PAID"
+
+
 def test_misspelled_terms_and_quotation():
     lexicon = toxicity.FuzzyLexicon(["badword", "rude"])
     assert [lexicon.find(w) for w in ("badword", "badwords", "bdword", "badwxrd", "rude", "rud", "good")] == [(0, 0), (0, 0), (0, 1), (0, 1), (1, 0), None, None]
