@@ -29,6 +29,7 @@ WIDTH = 200
 GRAM = 64
 SHARD_BYTES = 512 << 10
 CROWDED_SHARDS = 4  # a name whose distinct runs would fill more shards than this is crowded
+COMMON = 10_000  # occurrences of a string in runs with crowded names
 PIECE_BYTES = 128 << 10  # hashed at a time, so that the hashes stay in a processor's cache
 FILTER_BITS = 27  # of the fixed-size filter of names that occur again
 BITMAP_BITS = 15  # of one of Spark's bitmaps, which together make up the filter
@@ -301,8 +302,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         path = scratch_path(spark, "strings")
         docs.select("row", "text").mapInArrow(send_strings, "name long, digest long, begin long, string long").write.parquet(path)
         strings = spark.read.parquet(path)
-        repeated = strings.groupBy("name", "string").count().where("count > 1")
-        begins = strings.join(repeated, ["name", "string"], "left_semi").groupBy("name", "digest").agg(F.collect_list("begin").alias("begins"))
+        key, repeated = ["name", "string"], strings.groupBy("name", "string").count().where("count > 1")
+        # Few strings are as common as this; they are broadcast, so that no task gets all rows of one.
+        common = F.broadcast(repeated.where(F.col("count") > COMMON))
+        others = strings.join(common, key, "left_anti").join(repeated.where(F.col("count") <= COMMON), key, "left_semi")
+        found = strings.join(common, key, "left_semi").unionByName(others)
+        begins = found.groupBy("name", "digest").agg(F.collect_list("begin").alias("begins"))
         marked = marked.union(begins.select("name", "digest", "begins", F.transform("begins", lambda x: x + WIDTH).alias("ends")))
     moved = lambda column: F.transform(column, lambda x: x + F.col("start"))
     found = runs.select("row", "start", "name", "digest").join(marked, ["name", "digest"]).select("row", moved("begins").alias("begins"), moved("ends").alias("ends"))
