@@ -109,14 +109,15 @@ def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def prepare_items(items: DataFrame) -> DataFrame:
-    """(item_id, size, shingles, keys) for every item with a word."""
+    """(item_id, words, size, shingles, keys) for every item with a word; `words` is the length of its shingles."""
 
     def work(texts: list[bytes]) -> list:
         shingles = [np.unique(shingle_hashes(t)) for t in texts]
         keys = [item_keys(s) if len(s) else s for s in shingles]
-        return [[size_class(len(s)) for s in shingles], [s.view(np.int64) for s in shingles], [k.view(np.int64) for k in keys]]
+        words = [min(SHINGLE_WORDS, len(word_hashes(t))) for t in texts]
+        return [words, [size_class(len(s)) for s in shingles], [s.view(np.int64) for s in shingles], [k.view(np.int64) for k in keys]]
 
-    prepare = text_function("size long, shingles array<long>, keys array<long>", work)
+    prepare = text_function("words long, size long, shingles array<long>, keys array<long>", work)
     return items.select("item_id", prepare("text").alias("r")).select("item_id", "r.*").where(F.size("shingles") > 0)
 
 
@@ -131,6 +132,7 @@ def find_contained_items(documents: DataFrame, items: DataFrame, min_containment
     checkpoint_root(spark)
     prepared = prepare_items(items).withColumn("item", F.monotonically_increasing_id()).checkpoint()
     sizes = sorted(r[0] for r in prepared.select("size").distinct().collect())
+    short_lengths = sorted(r[0] for r in prepared.select("words").distinct().collect() if r[0] < SHINGLE_WORDS)
     top = 64 - FILTER_BITS
     slots = lambda column: prepared.select(F.explode(column).alias("h")).select(F.shiftrightunsigned("h", top).alias("slot"))
     filters = spark.sparkContext.broadcast((_filter(slots("keys")), _filter(slots("shingles"))))
@@ -144,10 +146,14 @@ def find_contained_items(documents: DataFrame, items: DataFrame, min_containment
                 for row, text in enumerate(run, at):
                     shingles = shingle_hashes(text)
                     places = np.flatnonzero(_may_hold(of_shingles, shingles))
-                    if not len(places):
+                    # An item shorter than a shingle is looked for as a whole.
+                    short = np.concatenate([np.zeros(0, np.uint64), *(shingle_hashes(text, n) for n in short_lengths)])
+                    short = np.unique(short[_may_hold(of_shingles, short)])
+                    if not len(places) and not len(short):
                         continue
-                    known = np.unique(shingles[places])
-                    found = np.concatenate([window_keys(shingles[places], places, size) for size in sizes])
+                    known = np.union1d(shingles[places], short)
+                    found = [window_keys(shingles[places], places, size) for size in sizes] if len(places) else []
+                    found = np.unique(np.concatenate([*found, _keys(_values(short), size_class(1))[0]]))
                     found = found[_may_hold(of_keys, found)]
                     if len(found):
                         rows.append(row)

@@ -152,13 +152,14 @@ def test_long_text_in_a_wrapper_is_kept(wrapper):
 
 def test_contained_items_equal_exhaustive_search(spark, documents, texts):
     whole = [t for t in texts[:40] if len(t.split()) > 30]
-    items = [*(" ".join(t.split()[5:28]) for t in whole), "ab ab", None, "", "never seen words stand in here"]
+    items = [*(" ".join(t.split()[5:28]) for t in whole), "ab ab", " ".join(whole[0].split()[3:6]), None, "", "never seen words stand in here"]
     got = decontamination.find_contained_items(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     shingles = lambda t: set(decontamination.shingle_hashes((t or "").encode()).tolist())
-    held = {(r["doc_id"], r["text"]): shingles(r["text"]) for r in documents.select("doc_id", "text").collect()}
+    every = lambda t: set().union(*(decontamination.shingle_hashes((t or "").encode(), n).tolist() for n in range(1, 6)))
+    held = {(r["doc_id"], r["text"]): every(r["text"]) for r in documents.select("doc_id", "text").collect()}
     wanted = [(i, shingles(t)) for i, t in enumerate(items)]
     expected = {(d, i) for (d, _), have in held.items() for i, want in wanted if want and len(want & have) >= 0.8 * len(want)}
-    assert len(expected) >= len(whole) and {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected
+    assert len(expected) > len(whole) + 1 and {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected
 
 
 def test_quality_measures():
