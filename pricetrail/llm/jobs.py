@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.llm import (
     byte_bpe, decontamination, html_text, language_id, lm_scoring, personal_data, quality_rules,
-    repeated_passages, simhash_dedup, toxicity,
+    repeated_passages, simhash_dedup, source_mixing, spelling_variants, toxicity, whitening,
 )
 from pricetrail.session import table_path
 
@@ -66,3 +66,18 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded into token ids and decoded again."""
     return byte_bpe.encode_documents(_table(spark, root, "documents"), byte_bpe.default_vocabulary())
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    return source_mixing.report_mixture(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first components of every embedding, uncorrelated and of equal variance."""
+    return whitening.whiten_embeddings(_table(spark, root, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, each with the frequent word it is a variant of."""
+    return spelling_variants.group_spellings(_table(spark, root, "documents"))
