@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 split_words = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]").findall
 BLOCK_BYTES = 64 << 20  # a block ends when its texts reach this size
-BUCKETS = 512  # parts that each block's words are dealt to by their hash
+TEXT_BLOCK_BYTES = 24 << 20  # the same where the results hold the texts and ids themselves
+BUCKETS = 512  # each block's words are dealt by their hash to so many parts, or to one a shuffle partition if those are more
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,7 +51,7 @@ def word_encoder(ranks: dict[bytes, int]):
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str], list[tuple]]]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, list[str], list[tuple]]]:
     """(block, distinct words, parts) for each block of (doc_id, text) batches; a part has
     doc_ids, packed numbers of words and packed places of the words.
 
@@ -71,28 +73,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str],
             flat = np.fromiter(itertools.chain.from_iterable(places), np.uint32)
             parts.append((batch.column(0).slice(at, len(run)), pack_numbers(list(map(len, places))), pack_numbers(flat)))
             at, size = at + len(run), size + sum(map(len, run))
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield finished()
                 index, parts, size, number = WordIndex(), [], 0, number + 1
     if parts:
         yield finished()
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words, _ in _blocks(batches):
+def _list_words(batches: Iterator[pa.RecordBatch], block_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for block, words, _ in _blocks(batches, block_bytes):
         encoded = [w.encode() for w in words]
-        bucket = np.fromiter(map(zlib.crc32, encoded), np.uint32, len(words)) % BUCKETS
+        bucket = np.fromiter(map(zlib.crc32, encoded), np.uint32, len(words)) % buckets
         order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
-        filled = [b for b in range(BUCKETS) if cuts[b] < cuts[b + 1]]
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        filled = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
         places = [order[cuts[b] : cuts[b + 1]] for b in filled]
         packed = [pack_strings([encoded[i] for i in p.tolist()]) for p in places]
         columns = [filled, [block] * len(filled), list(map(pack_numbers, places)), *([p[k] for p in packed] for k in (0, 1))]
         yield _batch(_WORDS, columns)
 
 
-def _list_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words, parts in _blocks(batches):
+def _list_documents(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for block, words, parts in _blocks(batches, block_bytes):
         for ids, counts, places in parts:
             owner = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
             rest = [pa.array([block], pa.int64()), pa.array([len(words)], pa.int64()), pa.array([counts], pa.binary()), pa.array([places], pa.binary())]
@@ -106,6 +108,24 @@ def _batch(fields: dict[str, pa.DataType], columns: list) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(columns, fields.values())], names=list(fields))
 
 
+def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.ChunkedArray:
+    return pa.chunked_array(parts, kind)
+
+
+def _list_column(cuts: np.ndarray, ids: bytes) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
+
+
+def _text_column(cuts: np.ndarray, texts: bytes) -> pa.Array:
+    offsets = pa.array(cuts, pa.int64()).buffers()[1]
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(texts)).cast(pa.string())
+
+
+def _digests(cuts: np.ndarray, data: bytes) -> pa.Array:
+    data, ends = memoryview(data), cuts.tolist()
+    return pa.array([hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode_documents(documents: DataFrame, vocabulary_path: str, with_text: bool = False) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256; or doc_id, ids, text.
 
@@ -120,6 +140,8 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, with_text: bool
     docs = documents.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    block_bytes = TEXT_BLOCK_BYTES if with_text else BLOCK_BYTES
+    buckets = max(BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     width = "<u2" if len(ranks.value) <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,26 +172,32 @@ def encode_documents(documents: DataFrame, vocabulary_path: str, with_text: bool
                 found += 1
         if found != n_words:
             raise RuntimeError("the documents changed between two readings")
-        rows = []
+        # Documents are put together a few megabytes at a time, straight into Arrow columns.
+        n_ids, n_bytes = (np.fromiter(map(len, words), np.int64, n_words) for words in (encoded, decoded))
+        ids_of, texts_of = [], []
         for counts, places in zip(of_documents["counts"].to_pylist(), of_documents["places"].to_pylist()):
-            ends, flat = np.cumsum(unpack_numbers(counts), dtype=np.int64).tolist(), unpack_numbers(places).tolist()
-            for a, b in zip([0, *ends], ends):
-                ids = b"".join([encoded[i] for i in flat[a:b]])
-                text = b"".join([decoded[i] for i in flat[a:b]])
-                if with_text:
-                    rows.append((np.frombuffer(ids, "<i4"), text.decode()))
-                else:
-                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()))
-        fields = [("ids", pa.list_(pa.int32())), ("text", pa.string())] if with_text else [
-            ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())
-        ]
+            flat = unpack_numbers(places)
+            ends = np.concatenate([[0], np.cumsum(unpack_numbers(counts), dtype=np.int64)])
+            for column, words, sizes in ((ids_of, encoded, n_ids), (texts_of, decoded, n_bytes)):
+                cuts = np.concatenate([[0], np.cumsum(sizes[flat])])[ends]
+                column.append((cuts, b"".join([words[i] for i in flat.tolist()])))
         own = of_documents["doc_ids"].combine_chunks().flatten()
-        columns = [pa.array([r[k] for r in rows], kind) for k, (_, kind) in enumerate(fields)]
-        return pa.table([own, *columns], names=["doc_id", *(name for name, _ in fields)])
-
-    words = docs.mapInArrow(_list_words, "bucket int, block long, places binary, lengths binary, contents binary").repartition("bucket")
+        if with_text:
+            columns = {
+                "ids": _joined([_list_column(cuts // 4, data) for cuts, data in ids_of], pa.list_(pa.int32())),
+                "text": _joined([_text_column(*part) for part in texts_of], pa.string()),
+            }
+        else:
+            columns = {
+                "n_tokens": _joined([pa.array(np.diff(cuts) // 4) for cuts, _ in ids_of], pa.int64()),
+                "ids_sha256": _joined([_digests(*part) for part in ids_of], pa.string()),
+                "decoded_sha256": _joined([_digests(*part) for part in texts_of], pa.string()),
+            }
+        return pa.table({"doc_id": own, **columns})
+
+    words = docs.mapInArrow(partial(_list_words, block_bytes=block_bytes, buckets=buckets), "bucket int, block long, places binary, lengths binary, contents binary").repartition("bucket")
     encoded = words.mapInArrow(encode, "block long, places binary, lengths binary, contents binary")
-    listed = docs.mapInArrow(_list_documents, f"doc_ids array<{id_type}>, block long, n_words long, counts binary, places binary")
+    listed = docs.mapInArrow(partial(_list_documents, block_bytes=block_bytes), f"doc_ids array<{id_type}>, block long, n_words long, counts binary, places binary")
     returned = "ids array<int>, text string" if with_text else "n_tokens long, ids_sha256 string, decoded_sha256 string"
     return listed.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(assemble, f"doc_id {id_type}, {returned}")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.texts import text_function
 from pricetrail.operators.components import component_labels
-from pricetrail.session import checkpoint_root
+from pricetrail.session import checkpoint_root, scratch_path
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -178,12 +178,31 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, with one left of each component: the one with the smallest id."""
-    checkpoint_root(documents.sparkSession)
-    own = [F.col(c).alias(f"own_{c}") for c in documents.columns]
-    marked = documents.select(fingerprint("text", shingle_words).alias("fingerprint"), *own)
+    """The documents, with one left of each component: the one with the smallest id.
+
+    Texts are fingerprinted once. What stays is found by ids, and as the ids that go are stored,
+    Spark knows their size and moves no texts while they are few. Only rows that share
+    an id are told apart by their fingerprints: of a component's first id one row stays.
+    """
+    spark = documents.sparkSession
+    checkpoint_root(spark)
     prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")).checkpoint()
-    keepers = group_fingerprints(prints, max_bits).where(F.col("fingerprint") == F.col("keeper")).select("fingerprint", "component_id")
+    grouped = group_fingerprints(prints, max_bits).checkpoint()
+    counted = prints.join(grouped, "fingerprint").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")
+    )
+    path = scratch_path(spark, "ids-that-go")
+    counted.where("rows > 1 OR NOT first").select(F.col("doc_id").alias("gone"), "rows").write.parquet(path)
+    gone = spark.read.parquet(path)
+    own = lambda ids: documents["doc_id"].eqNullSafe(ids["gone"])
+    kept = documents.join(gone, own(gone), "left_anti")
+    repeated = gone.where("rows > 1")
+    if repeated.isEmpty():
+        return kept
+    marked = documents.join(repeated, own(repeated), "left_semi").select(
+        fingerprint("text", shingle_words).alias("fingerprint"), *(F.col(c).alias(f"own_{c}") for c in documents.columns)
+    )
+    keepers = grouped.where(F.col("fingerprint") == F.col("keeper")).select("fingerprint", "component_id")
     same = (marked["fingerprint"] == keepers["fingerprint"]) & marked["own_doc_id"].eqNullSafe(keepers["component_id"])
-    kept = marked.join(keepers, same, "left_semi").dropDuplicates(["fingerprint", "own_doc_id"])
-    return kept.select(*(F.col(f"own_{c}").alias(c) for c in documents.columns))
+    first = marked.join(keepers, same, "left_semi").dropDuplicates(["fingerprint", "own_doc_id"])
+    return kept.union(first.select(*(F.col(f"own_{c}").alias(c) for c in documents.columns)))
