@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pricetrail.functions.casts import utc_date
 from pricetrail.functions.json_text import array_elements
 from pricetrail.schemas import FEED_RESPONSES
 from pricetrail.session import scratch_path
-from pricetrail.sources import feed, tables
+from pricetrail.sources import feed, fetching, tables
 from pricetrail.sources.snapshots import clear_snapshot, write_snapshot
 
 
@@ -26,65 +28,70 @@ def decode_store_lists(spark, root):
 
 
 def response_validation(spark, root):
-    return feed.response_validation(tables.feed_responses(spark, root))
+    """Classify every answer, and store the usable and the unusable ones apart."""
+    good, quarantine = scratch_path(spark, "usable-answers"), scratch_path(spark, "quarantined-answers")
+    return split_responses(tables.feed_responses(spark, root), good, quarantine)
 
 
 def split_responses(responses: DataFrame, good_path: str, quarantine_path: str) -> DataFrame:
     """Write usable answers and unusable ones (with their verdict) to separate tables.
 
-    Returns the classification. Both outputs are written from one classified frame,
-    persisted so the bodies are parsed once.
+    Returns the classification, read back from both. It is persisted between the two
+    writes, so the bodies are parsed once.
     """
-    verdicts = feed.response_validation(responses).select("request_id", "verdict", "records", "superseded")
-    tagged = responses.join(verdicts, "request_id").persist()
+    classified = feed.classify_responses(responses).persist()
+    usable = F.col("verdict").isin("ok", "empty")
     try:
-        tagged.where(F.col("verdict").isin("ok", "empty")).write.mode("overwrite").parquet(good_path)
-        tagged.where(~F.col("verdict").isin("ok", "empty")).write.mode("overwrite").parquet(quarantine_path)
+        classified.where(usable).write.mode("overwrite").parquet(good_path)
+        classified.where(~usable).write.mode("overwrite").parquet(quarantine_path)
     finally:
-        tagged.unpersist()
-    return verdicts
+        classified.unpersist()
+    stored = responses.sparkSession.read.schema(classified.schema).parquet(good_path, quarantine_path)
+    return stored.select("request_id", "endpoint", "verdict", "records", "superseded")
+
 
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """The answers that count: of each endpoint, UTC day and parameters the latest."""
+    latest = feed.latest_requests(responses)
+    days = responses.where(F.col("endpoint").isin(feed.ENTITIES)).withColumn("day", utc_date("requested_at"))
+    return days.join(latest, ["endpoint", "request_params", "day"]).where(F.col("requested_at") == F.col("latest_at"))
 
-def snapshot_status(responses: DataFrame) -> DataFrame:
-    """Per (day, entity): 'written' with its record count when every counted answer is good.
 
-    Among answers with the same endpoint, UTC day and parameters only the latest counts.
-    A good answer has status 200 and a complete JSON array body (an empty one adds 0).
-    """
-    counted = counted_responses(responses)
-    return counted.groupBy("day", F.col("endpoint").alias("entity")).agg(
-        F.min(F.col("good").cast("int")).alias("all_good"),
-        F.sum(F.when(F.col("good"), F.col("n")).otherwise(0)).alias("n"),
-    ).select(
-        "day", "entity",
-        F.when(F.col("all_good") == 1, "written").otherwise("rejected").alias("status"),
-        F.when(F.col("all_good") == 1, F.col("n")).otherwise(0).cast("bigint").alias("records"),
+def _parsed(answers: DataFrame) -> DataFrame:
+    """(entity, day, records, good): each body split into its records once, without the body."""
+    records = array_elements("body")
+    return answers.select(F.col("endpoint").alias("entity"), "day", "http_status", records.alias("records")).select(
+        "entity", "day", "records", ((F.col("http_status") == 200) & F.col("records").isNotNull()).alias("good")
     )
 
 
 def counted_responses(responses: DataFrame) -> DataFrame:
-    latest = feed.latest_requests(responses)
-    day = responses.where(F.col("endpoint").isin(feed.ENTITIES)).withColumn("day", utc_date("requested_at"))
-    counted = day.join(latest, ["endpoint", "request_params", "day"]).where(F.col("requested_at") == F.col("latest_at"))
-    n = feed.array_length("body")
-    return counted.withColumn("n", n).withColumn("good", (F.col("http_status") == 200) & n.isNotNull())
+    """The answers that count, with their size `n` and whether they are `good`."""
+    sized = latest_responses(responses).withColumn("n", feed.array_length("body"))
+    return sized.withColumn("good", (F.col("http_status") == 200) & F.col("n").isNotNull())
 
 
 def capture_snapshots_to(responses: DataFrame, snapshot_root: str, days=None) -> DataFrame:
     """Write each good (day, entity) as a per-day snapshot; write nothing for rejected ones.
 
-    Returns the status rows, computed once and checkpointed for the caller. `days` limits the
-    run to the given UTC days.
+    Per (day, entity) the status is 'written', with the number of records, when every answer
+    that counts has status 200 and a complete JSON array as its body. Returns the status rows,
+    computed once and checkpointed for the caller. `days` limits the run to the given UTC days.
     """
     if days is not None:
         responses = responses.where(utc_date("requested_at").isin([F.lit(d).cast("date") for d in days]))
-    status = snapshot_status(responses).checkpoint(eager=True)
-    written = status.where(F.col("status") == "written").select("day", "entity")
-    good = counted_responses(responses).where(F.col("good")).withColumnRenamed("endpoint", "entity")
-    records = good.join(written, ["day", "entity"], "left_semi").select(
-        "entity", "day", F.explode(array_elements("body")).alias("record")
-    )
-    write_snapshot(records, snapshot_root)
+    parsed = _parsed(latest_responses(responses)).persist()
+    try:
+        written = F.min("good")
+        status = parsed.groupBy("day", "entity").agg(
+            F.when(written, "written").otherwise("rejected").alias("status"),
+            F.when(written, F.sum(F.size("records"))).otherwise(0).cast("bigint").alias("records"),
+        ).checkpoint(eager=True)
+        accepted = status.where(F.col("status") == "written").select("day", "entity")
+        records = parsed.join(accepted, ["day", "entity"], "left_semi")
+        write_snapshot(records.select("entity", "day", F.explode("records").alias("record")), snapshot_root)
+    finally:
+        parsed.unpersist()
     for day, entity in status.where("status = 'written' AND records = 0").select("day", "entity").collect():
         clear_snapshot(status.sparkSession, snapshot_root, entity, day)
     return status
@@ -95,20 +102,67 @@ def capture_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return capture_snapshots_to(tables.feed_responses(spark, root), scratch_path(spark, "snapshots"))
 
 
-def capture_day(spark: SparkSession, fetch, snapshot_root: str, pages: int = 1, persist_to: str | None = None) -> DataFrame:
-    """Capture one day through `fetch`: deals pages, the games they mention, the store list.
+# Where each entity's records hold their id.
+RECORD_IDS = {"deals": "$.dealID", "games": "$.info.gameID", "stores": "$.storeID"}
+FIRST_PAGES = 8
+
+
+def _all_deal_pages(spark: SparkSession, fetch, folder: str) -> None:
+    """Store page after page until one is not full, asking for twice as many at once each time."""
+    first, count = 0, FIRST_PAGES
+    while True:
+        path = f"{folder}/deals/from={first}"
+        fetching.paged_source(spark, fetch, range(first, first + count)).write.parquet(path)
+        sizes = spark.read.schema(FEED_RESPONSES).parquet(path).select("http_status", feed.array_length("body").alias("n"))
+        if not sizes.where(f"http_status <> 200 OR n IS NULL OR n < {fetching.PAGE_SIZE}").isEmpty():
+            return
+        first, count = first + count, count * 2
+
+
+def capture_day(
+    spark: SparkSession, fetch, snapshot_root: str, day: dt.date, deal_requests: list | None = None,
+    store_requests: list = ("",), answers_path: str | None = None,
+) -> DataFrame:
+    """Capture `day` through `fetch`: the deals, the games they mention and the store list.
+
+    Each request is a task of its own. `deal_requests` names the deals pages by their
+    parameters; by default all pages are read until one is not full. The answers are
+    stored (in `answers_path`, a new folder) before anything reads them again, so no request is
+    repeated by a later action. An entity with an answer that is not good, or without any,
+    is rejected and leaves the day's snapshot as it was; without deals no game is asked for.
+    All others replace it. The day is the one given, whenever the requests are made.
 
-    The answers are written once (to `persist_to`, or a fresh work folder) before anything
-    reads them again, so no request is repeated by a later action; then the day's
-    snapshots are written. Returns the snapshot status rows.
+    Returns (day, entity, status, records, ids), with the number of distinct ids.
     """
-    from pricetrail.sources import fetching
-
-    answers_path = persist_to or scratch_path(spark, "answers")
-    deals = fetching.paged_source(spark, fetch, pages)
-    deals.write.mode("append").parquet(answers_path)
-    stored = spark.read.schema(FEED_RESPONSES).parquet(answers_path)
-    game_ids = feed.decode_deal_pages(stored.where(F.col("endpoint") == "deals"))
-    fetching.lookup_by_keys(game_ids, fetch).write.mode("append").parquet(answers_path)
-    fetching.catalog_source(spark, fetch).write.mode("append").parquet(answers_path)
-    return capture_snapshots_to(spark.read.schema(FEED_RESPONSES).parquet(answers_path), snapshot_root)
+    folder = (answers_path or scratch_path(spark, "answers")).rstrip("/")
+
+    def parsed(entity: str) -> DataFrame:
+        stored = spark.read.schema(FEED_RESPONSES).option("recursiveFileLookup", "true").parquet(f"{folder}/{entity}")
+        return _parsed(stored.withColumn("day", F.lit(day)))
+
+    def summary(entity: str, needs_answers: bool = True) -> tuple[str, int, int]:
+        answers = parsed(entity)
+        good, found = answers.agg(F.min("good"), F.count(F.lit(1))).first()
+        if good is False or (needs_answers and not found):
+            return "rejected", 0, 0
+        record = answers.select(F.explode("records").alias("record"))
+        return "written", *record.agg(F.count(F.lit(1)), F.count_distinct(F.get_json_object("record", RECORD_IDS[entity]))).first()
+
+    if deal_requests is None:
+        _all_deal_pages(spark, fetch, folder)
+    else:
+        fetching.fetch_responses(spark, [("deals", p) for p in deal_requests], fetch).write.parquet(f"{folder}/deals")
+    fetching.fetch_responses(spark, [("stores", p) for p in store_requests], fetch).write.parquet(f"{folder}/stores")
+    status = {"deals": summary("deals"), "games": ("rejected", 0, 0), "stores": summary("stores")}
+    if status["deals"][0] == "written":
+        mentioned = parsed("deals").select(F.explode("records").alias("record"))
+        ids = mentioned.select(F.get_json_object("record", "$.gameID").alias("game_id"))
+        fetching.lookup_by_keys(ids, fetch).write.parquet(f"{folder}/games")
+        status["games"] = summary("games", needs_answers=False)
+    for entity, (state, records, _) in status.items():
+        if state == "written" and records:
+            write_snapshot(parsed(entity).select("entity", "day", F.explode("records").alias("record")), snapshot_root)
+        elif state == "written":
+            clear_snapshot(spark, snapshot_root, entity, day)
+    rows = [(day, entity, *found) for entity, found in status.items()]
+    return spark.createDataFrame(rows, "day date, entity string, status string, records bigint, ids bigint")

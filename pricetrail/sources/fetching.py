@@ -1,26 +1,28 @@
-"""Capture feed answers through a caller-supplied fetch, one Spark task per request batch.
+"""Capture feed answers through a caller-supplied fetch, with one Spark task for each request.
 
 `fetch(endpoint, params) -> (http_status, body_text)` is any picklable function (an HTTP
-client in production, a lookup table in tests). Requests are rows of a DataFrame, so
-Spark spreads them over executors; the answers come back as a table shaped like the
-stored raw answers, which the decoding and snapshot jobs then unpack. A task retried by
-Spark repeats its requests, so fetch must be safe to repeat; the answers are written once
-by the caller, and `max_parallel` caps concurrent requests by capping partitions.
+client in production, a lookup table in tests). The answers come back as a table shaped
+like the stored raw answers, which the decoding and snapshot jobs then unpack. A task retried by
+Spark repeats its request, so fetch must be safe to repeat, and the answers should be
+stored before they are used twice. As many requests run at once as the cluster has cores.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import zlib
+import uuid
+from collections.abc import Callable, Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pricetrail.operators.ranking import BATCH_SIZE, PAGE_SIZE, positions
 from pricetrail.schemas import FEED_RESPONSES
 
-REQUEST_SCHEMA = "endpoint string, request_params string"
+Fetch = Callable[[str, str], tuple[int, str]]
+# Requests that one call may number before its ids could meet those of a later call.
+REQUESTS_A_CALL = 1 << 20
 
 
 def deals_page_params(page: int, page_size: int = PAGE_SIZE) -> str:
@@ -32,55 +34,64 @@ def game_batch_params(ids_param: str) -> str:
     return f"ids={ids_param}&format=array"
 
 
-def _request_id(endpoint: str, params: str, at: dt.datetime) -> int:
-    """Microseconds of the request time, times 1000, plus a 3-digit hash of the request."""
-    micros = (at - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-    return micros * 1000 + zlib.crc32(f"{endpoint}?{params}".encode()) % 1000
+def fetch_responses(spark: SparkSession, requests: Iterable[tuple[str, str]], fetch: Fetch) -> DataFrame:
+    """Answers of (endpoint, params) requests. Each is a partition, and so a task, of its own.
 
+    Ids count up from the time of the call in milliseconds, times `REQUESTS_A_CALL`, so no
+    two requests share one.
+    """
+    requests = list(requests)
+    if not requests:
+        return spark.createDataFrame([], FEED_RESPONSES)
+    if len(requests) > REQUESTS_A_CALL:
+        raise ValueError(f"at most {REQUESTS_A_CALL} requests a call")
+    first_id = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000) * REQUESTS_A_CALL
+    source = f"feed-requests-{uuid.uuid4().hex}"
+
+    class Reader(DataSourceReader):
+        def partitions(self):
+            return [InputPartition((first_id + i, *request)) for i, request in enumerate(requests)]
+
+        def read(self, partition):
+            request_id, endpoint, params = partition.value
+            at = dt.datetime.now(dt.timezone.utc)
+            status, body = fetch(endpoint, params)
+            yield request_id, endpoint, params, at, int(status), body
 
-def _caller(fetch):
-    def call(batches):
-        for pdf in batches:
-            out = []
-            for endpoint, params in zip(pdf["endpoint"], pdf["request_params"]):
-                at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, body = fetch(endpoint, params)
-                out.append((_request_id(endpoint, params, at), endpoint, params, at, int(status), body))
-            yield pd.DataFrame(out, columns=[f.name for f in FEED_RESPONSES.fields])
+    class Requests(DataSource):
+        @classmethod
+        def name(cls):
+            return source
 
-    return call
+        def schema(self):
+            return FEED_RESPONSES
 
+        def reader(self, schema):
+            return Reader()
 
-def fetch_responses(requests: DataFrame, fetch, max_parallel: int = 8) -> DataFrame:
-    """Call fetch once per request row; returns rows shaped like the stored raw answers."""
-    spread = requests.repartition(max_parallel)
-    return spread.mapInPandas(_caller(fetch), FEED_RESPONSES)
+    spark.dataSource.register(Requests)
+    return spark.read.format(source).load()
 
 
-def paged_source(spark: SparkSession, fetch, pages: int, page_size: int = PAGE_SIZE, max_parallel: int = 8) -> DataFrame:
-    """Answers of the first `pages` pages of the deals feed, one request per page."""
-    reqs = spark.range(pages).select(
-        F.lit("deals").alias("endpoint"),
-        F.format_string(f"onSale=1&sortBy=dealRating&pageSize={page_size}&pageNumber=%d", F.col("id")).alias("request_params"),
-    )
-    return fetch_responses(reqs, fetch, max_parallel)
+def paged_source(spark: SparkSession, fetch: Fetch, pages: Iterable[int], page_size: int = PAGE_SIZE) -> DataFrame:
+    """Answers of the given pages of the deals feed."""
+    return fetch_responses(spark, [("deals", deals_page_params(p, page_size)) for p in pages], fetch)
 
 
-def catalog_source(spark: SparkSession, fetch) -> DataFrame:
+def catalog_source(spark: SparkSession, fetch: Fetch) -> DataFrame:
     """The answer of the store list, a single unpaged request."""
-    return fetch_responses(spark.createDataFrame([("stores", "")], REQUEST_SCHEMA), fetch, 1)
+    return fetch_responses(spark, [("stores", "")], fetch)
 
 
-def lookup_by_keys(ids: DataFrame, fetch, size: int = BATCH_SIZE, max_parallel: int = 8) -> DataFrame:
+def lookup_by_keys(ids: DataFrame, fetch: Fetch, size: int = BATCH_SIZE) -> DataFrame:
     """Answers of the game lookup for the distinct ids in `ids.game_id`, `size` ids a request.
 
     Ids are sorted as text and cut into repeatable batches (the same ids always give the
-    same requests); no request carries more than `size` ids.
+    same requests); no request carries more than `size` ids. The list of requests, a short text
+    for every `size` games, passes through the Spark driver, which must know each task.
     """
     distinct_ids = ids.where(F.col("game_id").isNotNull()).select(F.lit(0).alias("g"), "game_id").distinct()
     placed = positions(distinct_ids, "g", "game_id").withColumn("batch", F.floor(F.col("pos") / size))
     batches = placed.groupBy("batch").agg(F.array_join(F.sort_array(F.collect_list("game_id")), ",").alias("ids"))
-    reqs = batches.select(
-        F.lit("games").alias("endpoint"), F.concat(F.lit("ids="), "ids", F.lit("&format=array")).alias("request_params")
-    )
-    return fetch_responses(reqs, fetch, max_parallel)
+    requests = [("games", game_batch_params(r["ids"])) for r in batches.orderBy("batch").select("ids").toLocalIterator()]
+    return fetch_responses(ids.sparkSession, requests, fetch)

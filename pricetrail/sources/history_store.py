@@ -1,10 +1,11 @@
-"""The typed price history: a Parquet table partitioned by `date`, with a commit log.
-
-Layout: <path>/date=<yyyy-MM-dd>/part-*.parquet and <path>/_commits/ (Parquet, one row per
-committed day and write). A day's partition is written with dynamic partition overwrite,
-and only then is the day recorded in the commit log. Readers see committed days only, so
-a write that stopped part way is invisible, and the next refresh (whose watermark is the
-latest committed day) simply writes that day again, replacing its partial files.
+"""The typed price history: immutable day folders and a log of published versions.
+
+Layout: <path>/days/run=<id>/date=<yyyy-MM-dd>/part-*.parquet and <path>/_versions/ (Parquet).
+A write puts its rows into a folder of its own run. Only then does it publish a version,
+by one file that lists the days it changed. Readers take the day folders that the latest
+version (or any earlier one) consists of, so a write that stopped part way changes
+nothing, a rewritten day is replaced all at once, and older versions stay readable.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -18,157 +19,206 @@ from pyspark.sql import types as T
 
 from pricetrail.schemas import HISTORY, HISTORY_COLUMNS
 
-COMMIT_LOG = "_commits"
-COMMITS = T.StructType([
+DAYS = "days"
+VERSION_LOG = "_versions"
+# One row per version and day folder it adds. `replaces` drops the day's earlier folders, and
+# a cleared day has no run. `source` names what the rows came from, such as a stream's batch.
+VERSIONS = T.StructType([
+    T.StructField("version", T.IntegerType(), False),
     T.StructField("day", T.DateType(), True),
+    T.StructField("replaces", T.BooleanType(), False),
+    T.StructField("run", T.StringType(), True),
     T.StructField("rows", T.LongType(), False),
-    T.StructField("run_id", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("source", T.StringType(), True),
+    T.StructField("published_at", T.TimestampType(), False),
 ])
 
-# Which write of each day the warehouse load has taken.
+# Which folders of each day the warehouse load has taken.
 LOAD_LOG = "_loads"
-LOADS = T.StructType([T.StructField("day", T.DateType(), True), T.StructField("run_id", T.StringType(), True)])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def partition_days(spark: SparkSession, path: str) -> list:
-    """Days with a `date=` folder in the table (one directory listing, no file is read)."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    days = []
-    for status in root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("date="):
-            value = name[len("date="):]
-            days.append(None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value))
-    return days
+LOADS = T.StructType([T.StructField("day", T.DateType(), True), T.StructField("runs", T.StringType(), True)])
 
 
-def commits(spark: SparkSession, path: str) -> DataFrame:
-    """The commit log (empty when the table does not exist yet)."""
-    log = f"{path.rstrip('/')}/{COMMIT_LOG}"
-    if not _exists(spark, log):
-        return spark.createDataFrame([], COMMITS)
-    return spark.read.schema(COMMITS).parquet(log)
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, whether it is a folder) of everything directly in `path`; nothing if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [(f.getPath().getName(), f.isDirectory()) for f in files.listStatus(folder)] if files.exists(folder) else []
 
 
-def days_to_load(spark: SparkSession, path: str) -> list:
-    """Committed days whose latest write `record_loaded` has not noted yet."""
-    latest = commits(spark, path).groupBy("day").agg(F.max_by(F.struct("rows", "run_id"), "committed_at").alias("c"))
-    log = f"{path.rstrip('/')}/{LOAD_LOG}"
-    done = {(r["day"], r["run_id"]) for r in spark.read.schema(LOADS).parquet(log).distinct().collect()} if _exists(spark, log) else set()
-    return [r["day"] for r in latest.where("c.rows > 0").collect() if (r["day"], r["c"]["run_id"]) not in done]
+def _log(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
+    log = f"{path.rstrip('/')}/{name}"
+    return spark.read.schema(schema).parquet(log) if list_folder(spark, log) else spark.createDataFrame([], schema)
 
 
-def record_loaded(spark: SparkSession, path: str, days: list) -> None:
-    """Note that the warehouse holds the latest write of `days`, so later loads skip them."""
-    latest = commits(spark, path).where(_day_filter(days)(F.col("day"))).groupBy("day").agg(F.max_by("run_id", "committed_at").alias("run_id"))
-    latest.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{LOAD_LOG}")
+def version_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every version's changes (no rows when the history does not exist yet)."""
+    return _log(spark, path, VERSION_LOG, VERSIONS)
 
 
-def latest_commits(spark: SparkSession, path: str) -> dict:
-    """{day: rows of its latest commit}, one entry per committed day (0 for a cleared day)."""
-    latest = commits(spark, path).groupBy("day").agg(F.max_by("rows", "committed_at").alias("rows"))
-    return {r["day"]: r["rows"] for r in latest.collect()}
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the latest version, 0 when there is none."""
+    return version_log(spark, path).agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
-def committed_days(spark: SparkSession, path: str) -> list:
-    """Days with a committed write whose latest commit holds rows (one entry per day)."""
-    return [d for d, n in latest_commits(spark, path).items() if n > 0]
+def day_folders(spark: SparkSession, path: str, version: int | None = None) -> dict:
+    """{day: [(run, rows), ...]} of a version, by default the latest; a cleared day has no folders.
 
+    The log has a row for each day that a write changed, so it is small enough to collect.
+    """
+    log = version_log(spark, path)
+    entries = (log if version is None else log.where(F.col("version") <= version)).collect()
+    days: dict = {}
+    for e in sorted(entries, key=lambda e: (e["version"], not e["replaces"])):
+        if e["replaces"]:
+            days[e["day"]] = []
+        if e["run"] is not None:
+            days.setdefault(e["day"], []).append((e["run"], e["rows"]))
+    return days
 
-def read_history(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
-    """The committed rows of the history, or of `days` only (an empty typed frame when there is none).
 
-    The committed-day list has one entry per calendar day, so it is collected and used as
-    a partition filter: only committed partitions are listed and scanned.
-    """
-    committed = committed_days(spark, path)
-    days = committed if days is None else [d for d in committed if d in days]
-    if not days:
-        return spark.createDataFrame([], HISTORY)
-    return spark.read.schema(HISTORY).parquet(path).where(_day_filter(days)(F.col("date"))).select(*HISTORY_COLUMNS)
+def committed_days(spark: SparkSession, path: str) -> list:
+    """Days that hold rows."""
+    return [day for day, folders in day_folders(spark, path).items() if folders]
 
 
 def watermark(spark: SparkSession, path: str, default: str = "1900-01-01") -> dt.date:
-    """Latest committed day, or `default` when the history is empty."""
-    days = [d for d in committed_days(spark, path) if d is not None]
-    return max(days) if days else dt.date.fromisoformat(default)
+    """Latest day that holds rows, or `default` when the history is empty."""
+    return max((d for d in committed_days(spark, path) if d is not None), default=dt.date.fromisoformat(default))
+
+
+def _read_folders(spark: SparkSession, path: str, folders: list) -> DataFrame:
+    """The rows of (run, day) folders, with their `run`. Only these folders are listed."""
+    base = f"{path.rstrip('/')}/{DAYS}"
+    name = lambda day: "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+    schema = T.StructType([*HISTORY.fields, T.StructField("run", T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/run={run}/date={name(day)}" for run, day in folders])
 
 
-def _record_commits(spark: SparkSession, path: str, counts: list) -> None:
+def read_history(spark: SparkSession, path: str, days: list | None = None, version: int | None = None) -> DataFrame:
+    """The rows of the latest version, or of another one; of all days or only of `days`."""
+    state = day_folders(spark, path, version)
+    folders = [(run, day) for day, parts in state.items() if days is None or day in days for run, _ in parts]
+    return _read_folders(spark, path, folders).select(*HISTORY_COLUMNS)
+
+
+def summarize_versions(spark: SparkSession, path: str) -> DataFrame:
+    """(version, date, rows, deals, sale_total) for every version and day that has rows.
+
+    Versions share most of their day folders, so each day's content is read and counted once,
+    however many versions hold it.
+    """
+    contents: dict = {}
+    held = []
+    for version in range(1, latest_version(spark, path) + 1):
+        for day, parts in day_folders(spark, path, version).items():
+            if parts:
+                held.append((version, contents.setdefault((day, tuple(run for run, _ in parts)), len(contents))))
+    folders = [(run, day, number) for (day, runs), number in contents.items() for run in runs]
+    rows = _read_folders(spark, path, sorted({(run, day) for run, day, _ in folders}, key=str))
+    of_folder = spark.createDataFrame(folders, "run string, day date, content int")
+    matched = rows.join(of_folder, (rows["run"] == of_folder["run"]) & rows["date"].eqNullSafe(of_folder["day"]))
+    counted = matched.groupBy("content", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("deal_id").alias("deals"), F.sum("sale_price").alias("sale_total")
+    )
+    return counted.join(spark.createDataFrame(held, "version int, content int"), "content").select(
+        "version", "date", "rows", "deals", "sale_total"
+    )
+
+
+def stage_rows(rows: DataFrame, path: str) -> str:
+    """Write rows into the day folders of a new run, which no reader sees yet; returns the run.
+
+    Spark gathers each day and splits a large one, so tasks and files follow the data's size.
+    """
     run = uuid.uuid4().hex
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(day, int(n), run, now) for day, n in counts]
-    spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{COMMIT_LOG}")
+    rows.select(*HISTORY_COLUMNS).hint("rebalance", "date").write.partitionBy("date").parquet(f"{path.rstrip('/')}/{DAYS}/run={run}")
+    return run
 
 
-def _day_filter(days: list):
-    """A test of a day column for being one of `days`, where None stands for a NULL day."""
-    dated = [d for d in days if d is not None]
+def publish(spark: SparkSession, path: str, changes: list, source: str | None = None) -> int:
+    """Publish a version of (day, replaces, run, rows) changes by writing one file; returns its number.
+
+    A version without changes gets a row that changes nothing.
+    """
+    version, now = latest_version(spark, path) + 1, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = [(version, day, replaces, run, int(rows), source, now) for day, replaces, run, rows in changes or [(None, False, None, 0)]]
+    spark.createDataFrame(entries, VERSIONS).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{VERSION_LOG}")
+    return version
 
-    def test(day: F.Column) -> F.Column:
-        keep = day.isin(dated) if dated else F.lit(False)
-        return keep | day.isNull() if None in days else keep
 
-    return test
+def _staged_days(spark: SparkSession, path: str, run: str) -> dict:
+    """{day: rows} of a run, counted in its finished files."""
+    names = [n[len("date="):] for n, folder in list_folder(spark, f"{path.rstrip('/')}/{DAYS}/run={run}") if folder and n.startswith("date=")]
+    days = [None if n == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(n) for n in names]
+    return {r["date"]: r["count"] for r in _read_folders(spark, path, [(run, d) for d in days]).groupBy("date").count().collect()}
 
 
 def write_days(rows: DataFrame, path: str, days: list) -> list:
-    """Replace the partitions of `days` with `rows`, then commit those days.
+    """Replace `days` with `rows`, all at once; days without rows end empty. Returns [(day, rows)].
 
-    `rows` must hold only rows of `days`. The write is one Spark job whose partitions are
-    moved into place at job commit; the per-day counts recorded in the commit log are
-    read back from the written partitions. Spark gathers each day and splits a large one,
-    so tasks and files follow the data's size. Returns [(day, rows)].
+    `rows` must hold only rows of `days`.
     """
     spark = rows.sparkSession
-    (
-        rows.select(*HISTORY_COLUMNS)
-        .hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-    stored = spark.read.schema(HISTORY).parquet(path).where(_day_filter(days)(F.col("date")))
-    counts = {r["date"]: r["n"] for r in stored.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    result = [(d, counts.get(d, 0)) for d in days]
-    _record_commits(spark, path, result)
-    return result
+    run = stage_rows(rows, path)
+    counts = _staged_days(spark, path, run)
+    publish(spark, path, [(d, True, run if d in counts else None, counts.get(d, 0)) for d in days])
+    return [(d, counts.get(d, 0)) for d in days]
 
 
-def clear_days(spark: SparkSession, path: str, days: list) -> None:
-    """Empty the partitions of `days` and commit them as empty.
+def append_rows(rows: DataFrame, path: str, source: str) -> bool:
+    """Add rows to their days, once for each `source`; returns whether they were new.
 
-    Spark removes each partition's files itself through a static-partition INSERT
-    OVERWRITE from an empty relation, using a temporary external table over the path
-    (dropping it leaves the data in place).
+    A source that stopped before its version was published is written again under a new run.
     """
-    if not days:
-        return
-    name = f"pricetrail_history_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (date) LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        empty = spark.createDataFrame([], T.StructType([f for f in HISTORY.fields if f.name != "date"]))
-        view = f"{name}_empty"
-        empty.createOrReplaceTempView(view)
-        for d in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (date = DATE'{d.isoformat()}') SELECT * FROM {view}")
-        spark.catalog.dropTempView(view)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _record_commits(spark, path, [(d, 0) for d in days])
+    spark = rows.sparkSession
+    if not version_log(spark, path).where(F.col("source") == source).isEmpty():
+        return False
+    run = stage_rows(rows, path)
+    publish(spark, path, [(d, False, run, n) for d, n in _staged_days(spark, path, run).items()], source)
+    return True
+
+
+def clear_days(spark: SparkSession, path: str, days: list) -> None:
+    """Leave `days` without rows; their folders stay for earlier versions."""
+    if days:
+        publish(spark, path, [(d, True, None, 0) for d in days])
+
+
+def restore_version(spark: SparkSession, path: str, version: int) -> int:
+    """Publish a version with the rows of an earlier one, without copying any; returns its number."""
+    if not 1 <= version <= latest_version(spark, path):
+        raise ValueError(f"there is no version {version}")
+    now, then = day_folders(spark, path), day_folders(spark, path, version)
+    changes = []
+    for day in [d for d in {*now, *then} if now.get(d, []) != then.get(d, [])]:
+        parts = then.get(day) or [(None, 0)]
+        changes += [(day, i == 0, run, rows) for i, (run, rows) in enumerate(parts)]
+    return publish(spark, path, changes)
+
+
+def unfinished_runs(spark: SparkSession, path: str) -> list[str]:
+    """Runs that wrote rows but stopped before they published them."""
+    published = {r["run"] for r in version_log(spark, path).select("run").distinct().collect()}
+    runs = [n[len("run="):] for n, folder in list_folder(spark, f"{path.rstrip('/')}/{DAYS}") if folder and n.startswith("run=")]
+    return sorted(r for r in runs if r not in published)
+
+
+def _runs_by_day(spark: SparkSession, path: str) -> dict:
+    return {day: ",".join(run for run, _ in parts) for day, parts in day_folders(spark, path).items() if parts}
+
+
+def days_to_load(spark: SparkSession, path: str) -> list:
+    """Days with rows whose present folders `record_loaded` has not noted yet."""
+    done = {(r["day"], r["runs"]) for r in _log(spark, path, LOAD_LOG, LOADS).distinct().collect()}
+    return [day for day, runs in _runs_by_day(spark, path).items() if (day, runs) not in done]
+
+
+def record_loaded(spark: SparkSession, path: str, days: list) -> None:
+    """Note that the warehouse holds the present rows of `days`, so later loads skip them."""
+    rows = [(day, runs) for day, runs in _runs_by_day(spark, path).items() if day in days]
+    spark.createDataFrame(rows, LOADS).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{LOAD_LOG}")
 
 
 CSV_OPTIONS = {

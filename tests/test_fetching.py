@@ -1,5 +1,6 @@
 """Capture through an injected fetch: one task per request batch, repeatable id batches."""
 
+import datetime as dt
 import json
 import os
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pricetrail.plans import capture
 from pricetrail.sources import fetching
 from pricetrail.sources.snapshots import read_snapshots
-from pricetrail.sources.feed import DEAL_RECORD
+from pricetrail.sources.feed import DEAL_RECORD, GAME_RECORD, STORE_RECORD
 
 
 def made_up_api(n_deals=130, page_size=60):
@@ -34,7 +35,7 @@ def made_up_api(n_deals=130, page_size=60):
 
 def test_pages_and_batches(spark):
     fetch = made_up_api()
-    pages = fetching.paged_source(spark, fetch, 3).collect()
+    pages = fetching.paged_source(spark, fetch, range(3)).collect()
     assert sorted(r["request_params"] for r in pages) == sorted(fetching.deals_page_params(p) for p in range(3))
     ids = spark.createDataFrame([(str(1000 + i % 61),) for i in range(500)] + [(None,)], "game_id string")
     batches = fetching.lookup_by_keys(ids, fetch).collect()
@@ -46,10 +47,46 @@ def test_pages_and_batches(spark):
     assert fetching.lookup_by_keys(ids.limit(0), fetch).count() == 0
 
 
-def test_capture_day_writes_snapshots(spark, workdir):
-    fetch = made_up_api()
-    status = {(r["entity"], r["status"], r["records"]) for r in capture.capture_day(spark, fetch, os.path.join(workdir, "snap"), pages=3, persist_to=os.path.join(workdir, "answers")).collect()}
-    assert status == {("deals", "written", 130), ("games", "written", 37), ("stores", "written", 5)}
-    deals = read_snapshots(spark, os.path.join(workdir, "snap"), "deals", DEAL_RECORD)
-    assert deals.select("dealID").distinct().count() == 130
-    assert deals.where(F.col("title").endswith("é")).count() == 130
+def test_each_request_is_a_task_with_an_id_of_its_own(spark):
+    answers = fetching.paged_source(spark, made_up_api(), range(40))
+    assert answers.select(F.spark_partition_id()).distinct().count() == 40
+    assert answers.select("request_id").distinct().count() == 40
+
+
+DAY = dt.date(2024, 3, 9)
+
+
+def _captured(rows):
+    return {(r["entity"], r["status"], r["records"], r["ids"]) for r in rows.collect() if r["day"] == DAY}
+
+
+def test_capture_day_reads_all_pages_and_writes_snapshots(spark, workdir):
+    snap = os.path.join(workdir, "snap")
+    status = capture.capture_day(spark, made_up_api(n_deals=700), snap, DAY)
+    assert _captured(status) == {("deals", "written", 700, 700), ("games", "written", 37, 37), ("stores", "written", 5, 5)}
+    deals = read_snapshots(spark, snap, "deals", DEAL_RECORD)
+    assert deals.select("dealID").distinct().count() == 700
+    assert deals.where(F.col("title").endswith("é")).count() == 700
+    assert [r["day"] for r in deals.select("day").distinct().collect()] == [DAY]
+
+
+def test_a_capture_replaces_the_day_but_for_rejected_entities(spark, workdir):
+    """The made-up feed first works, then loses its store list and answers with no deals, then fails for deals."""
+    full = made_up_api()
+    capture.capture_day(spark, full, workdir, DAY)
+    records = lambda e, schema: read_snapshots(spark, workdir, e, schema).where(F.col("day") == F.lit(DAY)).count()
+
+    def empty(endpoint, params):
+        return (200, "[]") if endpoint == "deals" else (500, "")
+
+    assert _captured(capture.capture_day(spark, empty, workdir, DAY)) == {
+        ("deals", "written", 0, 0), ("games", "written", 0, 0), ("stores", "rejected", 0, 0)
+    }
+    assert (records("deals", DEAL_RECORD), records("games", GAME_RECORD), records("stores", STORE_RECORD)) == (0, 0, 5)
+
+    def broken(endpoint, params):
+        return (200, '[{"dealID": "d1"') if endpoint == "deals" else full(endpoint, params)
+
+    assert _captured(capture.capture_day(spark, broken, workdir, DAY, deal_requests=["pageNumber=0"])) == {
+        ("deals", "rejected", 0, 0), ("games", "rejected", 0, 0), ("stores", "written", 5, 5)
+    }
