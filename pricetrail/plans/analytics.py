@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import forecast, identity, intervals, offers, pricing, sketches, snapshot, stores
+from pricetrail.operators import (
+    depth_forecast, forecast, identity, intervals, offers, price_levels, pricing, sketches, snapshot, stores, waiting,
+)
 from pricetrail.operators.enrich import price_facts as _price_facts
+from pricetrail.operators.history import import_legacy_history
 from pricetrail.plans import load
-from pricetrail.session import scratch_path
+from pricetrail.session import checkpoint_root, scratch_path
 from pricetrail.sources import tables
 
 
@@ -164,3 +167,19 @@ def weekday_discount_profile(spark, root):
 
 def price_volatility_per_game(spark, root):
     return pricing.price_volatility_per_game(pricing.cheapest_offer_per_game_day(_offers(spark, root)))
+
+
+def store_price_level(spark, root):
+    return price_levels.store_price_level(_offers(spark, root))
+
+
+def next_better_price(spark, root):
+    return waiting.next_better_price(pricing.cheapest_offer_per_game_day(_offers(spark, root)))
+
+
+def forecast_depth(spark, root):
+    """Depths forecast from the captured offers and the legacy history together."""
+    columns = ["game_id", "date", "original_price", "sale_price"]
+    legacy = import_legacy_history(tables.price_history(spark, root))
+    checkpoint_root(spark)
+    return depth_forecast.forecast_depth(_offers(spark, root).select(*columns).union(legacy.select(*columns)))
