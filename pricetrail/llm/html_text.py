@@ -33,14 +33,15 @@ _FURNITURE_WORDS = frozenset(
     " promo promotion related reply respond sidebar signup sponsor sponsored subscribe toolbar".split()
 )
 # Names of wrappers that may hold a whole article, as forms do: there, word counts and link density decide.
+# Two of them joined, as in social-share, name a box of their own.
 _WRAPPERS = frozenset("menu modal popup search share social widget".split())
 _POSITIONS = frozenset(
-    "area bar block body bottom box column container footer global group header inner item items left links list main outer page panel"
-    " post primary right secondary section site text top wrap wrapper".split()
+    "area bar block body bottom box column container content footer global group header inner item items left links list main outer page panel"
+    " post primary right secondary section site slot text thread top unit user wrap wrapper zone".split()
 )
 # An article or main element is furniture only where it is a reader's comment or an advert.
 _NOT_ARTICLES = frozenset("ad ads advert comment comments reply sponsored related".split())
-_UNREAD = "noscript|template|svg|math|iframe|object|textarea|select|button|title"
+_UNREAD = "noscript|template|svg|math|iframe|object|textarea|select|button|label|legend|title"
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _INSIDE = r"[^<]++|<(?!/?(?P=unread)[\s/>])"
 # Scripts, styles and comments without an end run to the end of the page. Of other unread elements without
@@ -54,6 +55,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_LINK = re.compile(r"(?:^|[\s\"'])href\s*=", re.I)
 
 
 class Block(NamedTuple):
@@ -76,9 +78,9 @@ LABELLED_BLOCKS = [
     (1, 0, 30, 0, 70, 0, ARTICLE, True), (1, 0, 2, 0, 3, 0, ARTICLE, True), (45, 5, 60, 0, 80, 0, ARTICLE, True), (3, 0, 80, 0, 9, 0, ARTICLE, True),
     (7, 0, 1, 100, 5, 0, ARTICLE, True), (30, 20, 60, 0, 50, 0, ARTICLE, True), (5, 20, 70, 0, 40, 0, ARTICLE, True),
     (150, 0, 0, 0, 0, 0, ARTICLE, True), (4, 0, 0, 0, 0, 0, ARTICLE, True), (10, 40, 50, 0, 60, 0, ARTICLE, True),
-    # link lists inside an article
-    (4, 100, 60, 0, 5, 100, ARTICLE, False), (5, 100, 4, 100, 6, 100, ARTICLE, False), (8, 90, 5, 100, 9, 0, ARTICLE, False),
-    (3, 100, 80, 0, 14, 0, ARTICLE, False), (12, 85, 9, 90, 0, 0, ARTICLE, False),
+    # links that belong to an article, such as its sources
+    (4, 100, 60, 0, 5, 100, ARTICLE, True), (5, 100, 4, 100, 6, 100, ARTICLE, True), (8, 90, 5, 100, 9, 0, ARTICLE, True),
+    (3, 100, 80, 0, 14, 0, ARTICLE, True), (12, 85, 9, 90, 0, 0, ARTICLE, True),
     # pages without telling markup: long blocks and what stands between them
     (40, 0, 5, 0, 60, 0, UNMARKED, True), (80, 3, 40, 0, 70, 0, UNMARKED, True), (25, 0, 60, 0, 30, 0, UNMARKED, True),
     (18, 0, 30, 0, 22, 0, UNMARKED, True), (6, 0, 70, 0, 60, 0, UNMARKED, True), (4, 0, 40, 0, 55, 0, UNMARKED, True),
@@ -131,9 +133,10 @@ def is_main_text(features: tuple) -> bool:
 def _place(tag: str, attributes: str, outer: int) -> int:
     names = [{w.lower() for w in _WORD.findall(name)} for m in _NAMES.finditer(attributes) for name in "".join(filter(None, m.groups())).split()]
     marks = lambda words: any(name & words and name <= _FURNITURE_WORDS | _WRAPPERS | _POSITIONS for name in names)
+    boxed = any(len(name & _WRAPPERS) > 1 for name in names)
     if tag in ("article", "main"):
         return FURNITURE if marks(_NOT_ARTICLES) else ARTICLE
-    if tag in _FURNITURE_TAGS or marks(_FURNITURE_WORDS) or (tag == "header" and outer != ARTICLE):
+    if tag in _FURNITURE_TAGS or marks(_FURNITURE_WORDS) or boxed or (tag == "header" and outer != ARTICLE):
         return FURNITURE
     return min(outer, UNMARKED) if tag == "form" or marks(_WRAPPERS) else outer
 
@@ -145,6 +148,8 @@ def text_blocks(html: str) -> list[Block]:
     linked: list[str] = []
     open_elements: list[tuple[str, int]] = []
     place, in_link, at = UNMARKED, False, 0
+    # A link may wrap whole blocks: those that began inside it and are still open.
+    wrapped, wraps, link_text = 0, False, False
 
     def close_block() -> None:
         words = unescape("".join(parts)).split()
@@ -161,16 +166,23 @@ def text_blocks(html: str) -> list[Block]:
                 linked.append(text)
 
     for m in _MARKUP.finditer(html):
-        add(html[at : m.start()])
+        text = html[at : m.start()]
+        add(text)
         at = m.end()
         tag = (m["tag"] or "").lower()
+        link_text = link_text or bool(text.strip())
         if tag == "a":
-            in_link = not m["end"]
+            in_link = not m["end"] and bool(_LINK.search(m["attributes"]))
+            wrapped, wraps, link_text = 0, False, False
         elif tag == "br":
             parts.append(" ")
         elif tag in _BREAKS:
             close_block()
-            in_link = in_link and tag not in ("li", "ul", "ol", "nav")
+            if m["end"]:
+                in_link, wrapped = in_link and wrapped > 0, max(0, wrapped - 1)
+            else:
+                wraps = wraps or not link_text
+                in_link, wrapped = in_link and wraps, wrapped + 1
         if tag not in _CONTAINERS or m["attributes"].endswith("/"):
             continue
         if not m["end"]:
