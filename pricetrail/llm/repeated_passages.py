@@ -2,8 +2,10 @@
 
 Equal strings of WIDTH bytes must meet in one shard. Every such string is named by the
 least hash of the GRAM-byte strings inside it; neighbouring strings mostly share their
-name, so a text falls into runs of strings with one name. Only runs whose name occurs
-again can hold a repeat. Runs that occur again as a whole are told by their digests. For
+name, so a text falls into runs of strings with one name. The PROBE-byte strings inside a
+repeated string are repeated too, so only strings in which the names of all of these occur
+again can be repeats, and runs are cut down to them. Copies of a passage thereby
+mostly give equal runs, wherever they begin and end. These are told by their digests. For
 the others, mostly where copies begin to differ, all runs of the name go to one shard,
 which sorts their suffixes and marks what has WIDTH bytes in common with a neighbour. A
 name with more runs than a few shards hold, as a line has that stands in very many texts,
@@ -26,6 +28,7 @@ from pricetrail.llm.texts import pack_strings, text_slices, unpack_strings
 from pricetrail.session import scratch_path
 
 WIDTH = 200
+PROBE = 132
 GRAM = 64
 SHARD_BYTES = 512 << 10
 CROWDED_SHARDS = 4  # a name whose distinct runs would fill more shards than this is crowded
@@ -56,41 +59,58 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def named_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings of WIDTH bytes with one name: text, first and last start in it, name, and
-    whether the run may repeat a string within itself. Whole texts are taken PIECE_BYTES or more at a time."""
+def named_runs(texts: list[bytes], width: int = WIDTH, wanted: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings of `width` bytes with one name: text, first and last start in it, name, and
+    whether the run may repeat a string within itself. With the filter `wanted`, only strings whose probes it
+    lets through. Whole texts are taken PIECE_BYTES or more at a time."""
     piece = np.cumsum([0, *map(len, texts)]) // PIECE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
-    found = [(begin, _runs_of_piece(texts[begin:end])) for begin, end in zip(cuts, cuts[1:])]
+    found = [(begin, _runs_of_piece(texts[begin:end], width, wanted)) for begin, end in zip(cuts, cuts[1:])]
     return np.concatenate([runs[0] + begin for begin, runs in found]), *(np.concatenate([runs[k] for _, runs in found]) for k in range(1, 5))
 
 
-def _runs_of_piece(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _runs_of_piece(texts: list[bytes], width: int, wanted: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    if lengths.sum() < WIDTH:
+    counts = np.maximum(lengths - width + 1, 0)
+    if not counts.any():
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     hashed = _gram_hashes(np.frombuffer(b"".join(texts), np.uint8))
-    least = _least_in_window(hashed, WIDTH - GRAM + 1)
-    counts = np.maximum(lengths - WIDTH + 1, 0)
+    least = _least_in_window(hashed, width - GRAM + 1)
     base = np.cumsum(lengths) - lengths
     text_of = np.repeat(np.arange(len(texts)), counts)
-    if not len(text_of):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, bool))
     at = np.arange(len(text_of)) + np.repeat(base - (np.cumsum(counts) - counts), counts)
     names = least[at]
-    begins = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (text_of[1:] != text_of[:-1])]))
+    changes = (names[1:] != names[:-1]) | (text_of[1:] != text_of[:-1])
+    if wanted is not None:
+        hopeful = _probes_pass(hashed, width, wanted)[at]
+        changes |= hopeful[1:] != hopeful[:-1]
+    begins = np.flatnonzero(np.concatenate([[True], changes]))
     ends = np.append(begins[1:], len(names)) - 1
     # The least gram leaves with the string that starts with it, unless an equal one follows.
     again = names == hashed[at]
     again[ends] = False
+    again = np.logical_or.reduceat(again, begins)
+    if wanted is not None:
+        kept = hopeful[begins]
+        begins, ends, again = begins[kept], ends[kept], again[kept]
     texts_of_runs = text_of[begins]
-    return texts_of_runs, at[begins] - base[texts_of_runs], at[ends] - base[texts_of_runs], names[begins], np.logical_or.reduceat(again, begins)
+    return texts_of_runs, at[begins] - base[texts_of_runs], at[ends] - base[texts_of_runs], names[begins], again
+
+
+def _probes_pass(hashed: np.ndarray, width: int, wanted: bytes) -> np.ndarray:
+    """For each string of `width` bytes whether the filter lets the names of all PROBE-byte strings in it through."""
+    names = _least_in_window(hashed, PROBE - GRAM + 1)
+    begins = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    missing = np.repeat(~_passes(names[begins], wanted), np.diff(np.append(begins, len(names))))
+    total = np.concatenate([[0], np.cumsum(missing)])
+    inside = width - PROBE + 1
+    return total[inside:] == total[:-inside]
 
 
 def _count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in text_slices(batch.column(0)):
-            *_, names, again = named_runs(run)
+            *_, names, again = named_runs(run, PROBE)
             distinct, at = np.unique(names, return_inverse=True)
             n = np.bincount(at, 1.0 + again, len(distinct)).astype(np.int64)
             yield pa.record_batch([pa.array(distinct.view(np.int64)), pa.array(n)], names=["name", "n"])
@@ -115,10 +135,10 @@ def _passes(names: np.ndarray, wanted: bytes) -> np.ndarray:
     return (np.frombuffer(wanted, np.uint8)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _found_runs(texts: list[bytes], names_wanted: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Text, start, name, bytes and digest of each run whose name the filter lets through."""
-    text, begin, end, names, _ = named_runs(texts)
-    hit = np.flatnonzero(_passes(names, names_wanted))
+def _found_runs(texts: list[bytes], probes: bytes, names_wanted: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
+    """Text, start, name, bytes and digest of each run that may be repeated, or of those whose name the second filter lets through."""
+    text, begin, end, names, _ = named_runs(texts, WIDTH, probes)
+    hit = np.flatnonzero(_passes(names, names_wanted)) if names_wanted else np.arange(len(names))
     runs = [texts[t][b : e + WIDTH] for t, b, e in zip(text[hit].tolist(), begin[hit].tolist(), end[hit].tolist())]
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs)).view(np.int64)
     return text[hit], begin[hit], names[hit].view(np.int64), runs, digests
@@ -265,7 +285,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             rows = np.array([xxhash.xxh64_intdigest(row.to_bytes(8, "little"), 42) for row in batch.column(0).to_pylist()], np.uint64)
             at = 0
             for texts in text_slices(batch.column(1)):
-                text, _, name, found, digest = _found_runs(texts, single.value)
+                text, _, name, found, digest = _found_runs(texts, again.value, single.value)
                 sends = _passes(digest.view(np.uint64) ^ rows[text + at], senders.value)
                 at += len(texts)
                 keys = zip(name.tolist(), digest.tolist())
@@ -311,7 +331,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         marked = marked.union(begins.select("name", "digest", "begins", F.transform("begins", lambda x: x + WIDTH).alias("ends")))
     moved = lambda column: F.transform(column, lambda x: x + F.col("start"))
     found = runs.select("row", "start", "name", "digest").join(marked, ["name", "digest"]).select("row", moved("begins").alias("begins"), moved("ends").alias("ends"))
-    stretches = found.groupBy("row").agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends"))
+    path = scratch_path(spark, "repeated-stretches")
+    found.groupBy("row").agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends")).write.parquet(path)
+    stretches = spark.read.parquet(path)
+    # Documents without a repeat, which are most, pass by the join; their texts are not shuffled.
+    cut = spark.sparkContext.broadcast(_name_filter(stretches.select(F.xxhash64("row").alias("name"), F.lit(1).alias("n")), "n")[0])
+
+    def may_be_cut(rows: pa.Array) -> pa.Array:
+        return pa.array(_passes(rows.to_numpy(zero_copy_only=False).view(np.uint64), cut.value))
+
+    may_be_cut.__annotations__ = {"rows": pa.Array, "return": pa.Array}
+    joins = F.arrow_udf(may_be_cut, "boolean")(F.xxhash64("row"))
+    nothing = F.lit(None).cast("array<long>")
+    uncut = docs.where(~joins).select("doc_id", "text", nothing.alias("begins"), nothing.alias("ends"))
+    joined = docs.where(joins).join(stretches, "row", "left").select("doc_id", "text", "begins", "ends")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return docs.join(stretches, "row", "left").select("doc_id", "text", "begins", "ends").mapInArrow(_finish, schema)
+    return joined.union(uncut).mapInArrow(_finish, schema)
