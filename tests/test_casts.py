@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.functions.casts import epoch_to_date, parse_day, to_amount, to_flag, to_score, utc_date
+from pricetrail.functions.casts import epoch_to_date, format_day, parse_day, to_amount, to_flag, to_score, utc_date
 
 CASES = [
     (to_flag, "1", True), (to_flag, " yes ", True), (to_flag, "FALSE", False), (to_flag, "2", None), (to_flag, None, None),
@@ -38,3 +38,10 @@ def test_casts(spark, ansi, zone):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old_ansi)
         spark.conf.set("spark.sql.session.timeZone", old_zone)
+
+
+def test_formatted_days_parse_back(spark):
+    days = spark.createDataFrame([(dt.date(2024, 2, 29),), (dt.date(1969, 12, 31),), (None,)], "d date")
+    rows = days.select("d", format_day("d").alias("text")).withColumn("back", parse_day("text")).collect()
+    assert [r["text"] for r in rows] == ["2024-02-29", "1969-12-31", None]
+    assert all(r["back"] == r["d"] for r in rows)
