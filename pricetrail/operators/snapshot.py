@@ -59,3 +59,10 @@ def game_dimension(lookups: DataFrame) -> DataFrame:
         to_amount(F.col("cheapest_price_ever.price")).alias("cheapest_price_ever"),
         epoch_to_date(F.col("cheapest_price_ever.date")).alias("cheapest_price_ever_date"),
     )
+
+
+def lookup_offers(lookups: DataFrame) -> DataFrame:
+    """One typed row per offer that the game lookups list: the day, deal, price and full price."""
+    offers = lookups.select(F.col("capture_day").alias("date"), F.explode("deals").alias("offer"))
+    raw = offers.select("date", F.col("offer.deal_id").alias("deal_id"), F.col("offer.price").alias("price"), F.col("offer.retail_price").alias("retail_price"))
+    return raw.select("date", "deal_id", to_amount("price").alias("sale_price"), to_amount("retail_price").alias("original_price"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import (
-    depth_forecast, forecast, identity, intervals, offers, price_levels, pricing, sketches, snapshot, stores, waiting,
+    depth_forecast, forecast, identity, intervals, offers, price_levels, pricing, sales, sketches, snapshot, stores, waiting,
 )
 from pricetrail.operators.enrich import price_facts as _price_facts
 from pricetrail.operators.history import import_legacy_history
@@ -183,3 +183,26 @@ def forecast_depth(spark, root):
     legacy = import_legacy_history(tables.price_history(spark, root))
     checkpoint_root(spark)
     return depth_forecast.forecast_depth(_offers(spark, root).select(*columns).union(legacy.select(*columns)))
+
+
+def discount_vs_prior_low(spark, root):
+    """Advertised discounts of the captured offers and the legacy history, against earlier prices."""
+    columns = ["deal_id", "date", "original_price", "sale_price"]
+    legacy = import_legacy_history(tables.price_history(spark, root))
+    return sales.discount_vs_prior_low(_offers(spark, root).select(*columns).union(legacy.select(*columns)))
+
+
+def sale_survival(spark, root):
+    daily = _offers(spark, root)
+    return sales.sale_survival(daily, intervals.sale_streaks(daily))
+
+
+def stores_to_watch(spark, root):
+    checkpoint_root(spark)
+    return sales.stores_to_watch(_offers(spark, root))
+
+
+def feed_vs_lookup_offers(spark, root):
+    return sales.feed_vs_lookup_offers(
+        snapshot.deal_facts(tables.deal_feed(spark, root)), snapshot.lookup_offers(tables.game_lookups(spark, root))
+    )

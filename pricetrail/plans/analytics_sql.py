@@ -5,7 +5,7 @@ its statement here.
 """
 
 from pricetrail.plans.sql_text import (
-    CHEAPEST_OFFER, DAILY_OFFERS, DEAL_FACTS, GAME_DIMENSION, PRICE_FACTS, percent,
+    CHEAPEST_OFFER, DAILY_OFFERS, DEAL_FACTS, GAME_DIMENSION, LEGACY_TYPED, PRICE_FACTS, amount, percent,
 )
 
 _OFFERS = f"WITH offers AS ({DAILY_OFFERS})"
@@ -179,3 +179,31 @@ SELECT game_id, count(*) AS days, count(*) FILTER (WHERE min_price <> prev) AS c
   avg(CAST(abs(min_price - prev) AS DOUBLE)) AS avg_abs_change,
   TRY_CAST(max(prev - min_price) AS DECIMAL(12,2)) AS max_drop
 FROM s GROUP BY game_id"""
+
+DISCOUNT_VS_PRIOR_LOW_SQL = f"""{_OFFERS},
+every AS (SELECT deal_id, date, original_price, sale_price FROM offers
+  UNION ALL SELECT deal_id, date, original_price, sale_price FROM ({LEGACY_TYPED})
+  WHERE deal_id IS NOT NULL AND date IS NOT NULL AND sale_price IS NOT NULL),
+days AS (SELECT deal_id, date, min(sale_price) AS sale_price, max(original_price) AS original_price FROM every GROUP BY ALL),
+starts AS (SELECT d.*, least(d.original_price, (SELECT min(p.sale_price) FROM days p
+    WHERE p.deal_id = d.deal_id AND p.date BETWEEN d.date - 30 AND d.date - 1)) AS prior_price
+  FROM days d ANTI JOIN days y ON y.deal_id = d.deal_id AND y.date = d.date - 1
+  WHERE d.original_price > 0 AND d.date >= (SELECT min(date) FROM every) + 30)
+SELECT deal_id, date, sale_price, original_price, prior_price,
+  100 * (original_price - sale_price)::DOUBLE / original_price::DOUBLE AS claimed_pct,
+  CASE WHEN prior_price > 0 THEN 100 * (prior_price - sale_price)::DOUBLE / prior_price::DOUBLE END AS real_pct
+FROM starts"""
+
+FEED_VS_LOOKUP_OFFERS_SQL = f"""
+WITH fed AS (SELECT deal_id, date, list(DISTINCT sale_price) FILTER (sale_price IS NOT NULL) AS prices
+  FROM ({DEAL_FACTS}) WHERE deal_id IS NOT NULL GROUP BY ALL),
+raw AS (SELECT capture_day AS date, unnest(deals) AS d FROM game_lookups),
+typed AS (SELECT date, d.deal_id AS deal_id, {amount('d.price')} AS price, {amount('d.retail_price')} AS full_price FROM raw),
+listed AS (SELECT deal_id, date, list(DISTINCT price) FILTER (price IS NOT NULL) AS prices, bool_or(price < full_price) AS on_sale
+  FROM typed WHERE deal_id IS NOT NULL GROUP BY deal_id, date)
+SELECT coalesce(f.deal_id, l.deal_id) AS deal_id, coalesce(f.date, l.date) AS date,
+  CASE WHEN f.deal_id IS NULL THEN 'lookup_only' WHEN l.deal_id IS NULL THEN 'feed_only' ELSE 'price_differs' END AS status,
+  list_min(f.prices) AS feed_price, list_min(l.prices) AS lookup_price
+FROM fed f FULL JOIN listed l ON f.deal_id = l.deal_id AND f.date = l.date
+WHERE CASE WHEN f.deal_id IS NULL THEN l.on_sale WHEN l.deal_id IS NULL THEN true
+  ELSE len(f.prices) > 0 AND len(l.prices) > 0 AND NOT list_has_any(f.prices, l.prices) END"""

@@ -13,6 +13,7 @@ JOBS = [
     "price_drops", "deal_churn", "store_name_changes", "store_daily_summary",
     "discount_distribution", "weekly_store_trend", "score_band_discounts",
     "store_share_of_offers", "store_overlap", "weekday_discount_profile", "price_volatility_per_game",
+    "discount_vs_prior_low", "feed_vs_lookup_offers",
 ]
 
 
