@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import history, identity, quality
+from pricetrail.plans import refresh
 from pricetrail.schemas import HISTORY_COLUMNS, WAREHOUSE, WAREHOUSE_KEY
 from pricetrail.session import scratch_path
 from pricetrail.sources import tables
@@ -90,6 +92,33 @@ def repair_warehouse_at(spark: SparkSession, path: str) -> DataFrame:
     return quality.warehouse_key_repair(spark.read.schema(WAREHOUSE).parquet(path)).where(F.col("conflict"))
 
 
+def reload_days_to(spark: SparkSession, incoming: DataFrame, target: Target, days: list, refused_path: str) -> DataFrame:
+    """Replace `days` in the warehouse by what the history holds for them; returns the refused rows.
+
+    Exact repeats are loaded once. Rows without a deal id, and all rows of a key that still
+    has several, are refused: they go to a folder of this run in `refused_path`. The days
+    change all at once at the end, so a reload that stops early leaves their old rows. A
+    chosen day without rows ends empty. Only the chosen days are read or written.
+    """
+    marked = quality.warehouse_key_repair(history.conform_to_warehouse(incoming.where(F.col("date").isin(days)))).checkpoint()
+    refused, path = F.col("deal_id").isNull() | F.col("conflict"), f"{refused_path.rstrip('/')}/run={uuid.uuid4().hex}"
+    marked.where(refused).select(*HISTORY_COLUMNS).write.parquet(path)
+    target.replace_days(marked.where(~refused).select(*HISTORY_COLUMNS), days)
+    return spark.read.schema(WAREHOUSE).parquet(path)
+
+
+# Backfilled days and the loaded days just before them.
+RELOADED_DAYS = [dt.date(2024, 2, day) for day in range(10, 20)]
+
+
+def reload_warehouse_days(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the backfilled days of the history, then reload days of the warehouse from it; returns the warehouse."""
+    target = Target(day_store=scratch_path(spark, "warehouse-days"))
+    target.append(tables.warehouse_prices(spark, root))
+    reload_days_to(spark, refresh.replay_days(spark, root), target, RELOADED_DAYS, scratch_path(spark, "refused-rows"))
+    return target.read(spark)
+
+
 def split_bad_deals_to(feed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write clean deal records unchanged and failing ones (with reasons) apart."""
     tagged = quality.with_quarantine_reasons(feed)

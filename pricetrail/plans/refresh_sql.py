@@ -21,3 +21,7 @@ UNION ALL
 SELECT * FROM ({PRICE_FACTS}) WHERE date IN {_CHOSEN}"""
 
 EXPORT_HISTORY_CSV_SQL = LEGACY_TYPED
+
+WAREHOUSE_KEY_REPAIR_HISTORY_SQL = f"""
+WITH once AS (SELECT DISTINCT * FROM ({REFRESH_HISTORY_SQL}))
+SELECT *, deal_id IS NOT NULL AND date IS NOT NULL AND count(*) OVER (PARTITION BY deal_id, date) > 1 AS conflict FROM once"""
