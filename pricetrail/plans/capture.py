@@ -11,7 +11,8 @@ from pricetrail.functions.casts import utc_date
 from pricetrail.functions.json_text import array_elements
 from pricetrail.schemas import FEED_RESPONSES
 from pricetrail.session import scratch_path
-from pricetrail.sources import feed, fetching, tables
+from pricetrail.sources import feed, feed_format, fetching, tables
+from pricetrail.sources.missing import missing_items
 from pricetrail.sources.snapshots import clear_snapshot, write_snapshot
 
 
@@ -27,6 +28,10 @@ def decode_store_lists(spark, root):
     return feed.decode_store_lists(tables.feed_responses(spark, root))
 
 
+def feed_format_changes(spark, root):
+    return feed_format.feed_format_changes(tables.feed_responses(spark, root))
+
+
 def response_validation(spark, root):
     """Classify every answer, and store the usable and the unusable ones apart."""
     good, quarantine = scratch_path(spark, "usable-answers"), scratch_path(spark, "quarantined-answers")
@@ -166,3 +171,59 @@ def capture_day(
             clear_snapshot(spark, snapshot_root, entity, day)
     rows = [(day, entity, *found) for entity, found in status.items()]
     return spark.createDataFrame(rows, "day date, entity string, status string, records bigint, ids bigint")
+
+
+def resume_capture_day(spark: SparkSession, responses: DataFrame, fetch, snapshot_root: str, day: dt.date, answers_path: str | None = None) -> DataFrame:
+    """Complete the capture of `day` by asking `fetch` only for what no good answer in `responses` covers.
+
+    After the missing deals pages, further ones are read until one is empty, twice as many
+    at once each time. Then follow the games that old and new deals mention, and the store
+    list. Each item is asked for once. The new answers are stored in `answers_path`, a new folder.
+    The snapshots of complete entities are written from old and new good answers
+    together, of each page or request the latest; an entity that still lacks an item keeps its snapshot.
+
+    Returns (day, entity, status, missing), with the number of items still missing.
+    """
+    folder = (answers_path or scratch_path(spark, "resumed-answers")).rstrip("/")
+    stored = responses.where(utc_date("requested_at") == F.lit(day)).select(*FEED_RESPONSES.names)
+    parts: list[str] = []
+
+    def ask(answers: DataFrame) -> None:
+        parts.append(f"{folder}/part={len(parts)}")
+        answers.write.parquet(parts[-1])
+
+    def answers() -> DataFrame:
+        return (stored.union(spark.read.schema(FEED_RESPONSES).parquet(*parts)) if parts else stored).withColumn("day", F.lit(day))
+
+    def missing(entity: str) -> DataFrame:
+        return missing_items(answers()).where(F.col("endpoint") == entity)
+
+    asked: set[int] = set()
+    ahead = 1
+    while pages := sorted({int(r["item"]) for r in missing("deals").select("item").collect()} - asked):
+        if asked:
+            pages, ahead = [*pages[:-1], *range(pages[-1], pages[-1] + ahead)], ahead * 2
+        asked.update(pages)
+        ask(fetching.paged_source(spark, fetch, pages))
+    games = missing("games").select(F.col("item").alias("game_id")).checkpoint()
+    if not games.isEmpty():
+        ask(fetching.lookup_by_keys(games, fetch))
+    if not missing("stores").isEmpty():
+        ask(fetching.catalog_source(spark, fetch))
+
+    left = {r["endpoint"]: r["count"] for r in missing_items(answers()).groupBy("endpoint").count().collect()}
+    complete = [e for e in feed.ENTITIES if e not in left]
+    good = answers().where((F.col("http_status") == 200) & F.col("endpoint").isin(complete)).withColumn("n", feed.array_length("body")).where("n IS NOT NULL")
+    page = feed.as_integer(feed.query_param(F.col("request_params"), "pageNumber")).cast("string")
+    request = F.when(F.col("endpoint") == "deals", page).otherwise(F.col("request_params"))
+    latest = good.groupBy("endpoint", request.alias("request")).agg(F.max_by(F.struct("request_id", "n"), F.struct("requested_at", "request_id")).alias("last"))
+    latest = latest.select("endpoint", "last.*").checkpoint()
+    counts = {r["endpoint"]: r["n"] for r in latest.groupBy("endpoint").agg(F.sum("n").alias("n")).collect()}
+    records = _parsed(answers().join(latest.select("request_id"), "request_id", "left_semi"))
+    if any(counts.values()):
+        write_snapshot(records.select("entity", "day", F.explode("records").alias("record")), snapshot_root)
+    for entity in complete:
+        if not counts.get(entity):
+            clear_snapshot(spark, snapshot_root, entity, day)
+    rows = [(day, e, "written" if e in complete else "incomplete", left.get(e, 0)) for e in feed.ENTITIES]
+    return spark.createDataFrame(rows, "day date, entity string, status string, missing bigint")

@@ -9,6 +9,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetrail.functions.casts import utc_date
 from pricetrail.functions.json_text import element_spans
@@ -45,7 +46,10 @@ def _count_types(body: str | None) -> list[tuple[str, str, int]]:
     return [(path.encode("utf-8", "backslashreplace").decode(), kind, n) for (path, kind), n in counts.items()]
 
 
-@F.pandas_udf("array<struct<path: string, json_type: string, records: bigint>>")
+_COUNTED = T.StructType([T.StructField("path", T.StringType()), T.StructField("json_type", T.StringType()), T.StructField("records", T.LongType())])
+
+
+@F.pandas_udf(T.ArrayType(_COUNTED))
 def field_types(body: pd.Series) -> pd.Series:
     """The paths and types in a JSON array's records, each with its number of records; none for other text."""
     return body.map(_count_types)
