@@ -96,16 +96,21 @@ def _gather_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             names=["grams", "trained", "seen", "nodes", "sums"],
         )
 
-    grams, counts, size, last = [], [], 0, None
+    grams, counts, size, last, full = [], [], 0, None, 8 * _MERGE_AT
     for batch in batches:
         for branch, g, n in zip(*(c.to_pylist() for c in batch.columns)):
             if size >= 8 * _BRANCH_GRAMS and branch != last:
                 yield gathered(grams, counts)
-                grams, counts, size = [], [], 0
+                grams, counts, size, full = [], [], 0, 8 * _MERGE_AT
             grams.append(g)
             counts.append(n)
             size += len(g)
             last = branch
+            if size > full:  # so that memory follows the distinct grams, not the tasks that sent them
+                merged = _merged([_numbers(grams, np.uint64)], [_numbers(counts, np.int64)])
+                grams, counts = ([x.tobytes()] for x in merged)
+                size = len(grams[0])
+                full = max(full, 2 * size)
     if grams:
         yield gathered(grams, counts)
 

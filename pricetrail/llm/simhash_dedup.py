@@ -26,6 +26,8 @@ SEED = 42
 GROUP_ROWS = 4096  # fingerprints that a task's group should hold, about
 LEAF = 32  # nodes of at most so many fingerprints are compared outright
 CHUNK = 1 << 16  # node pairs followed at once
+HOT_ROWS = 1 << 16  # a group of more fingerprints, and of HOT_TIMES the average, is split into blocks
+HOT_TIMES = 8
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -117,7 +119,27 @@ def _pieces(count: int) -> list[tuple[int, int]]:
     return [(low, high - low) for low, high in zip(cuts, cuts[1:])]
 
 
-def link_fingerprints(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -> DataFrame:
+def split_hot_groups(dealt: DataFrame, most: int) -> DataFrame:
+    """The rows with a `block`: 0, or in groups of more than `most` rows each pair of blocks that a row is in.
+
+    A large family of near copies shares a group. Its rows are cut into blocks of about
+    `most` / 2 by their hash, and every two blocks meet in a task of their own. There are few
+    groups, so their sizes are a small table.
+    """
+    sizes = dealt.groupBy("piece", "part").count().where(F.col("count") > most)
+    blocks = {(r["piece"], r["part"]): -(-2 * r["count"] // most) for r in sizes.collect()}
+    if not blocks:
+        return dealt.withColumn("block", F.lit(0).cast("long"))
+    hot = dealt.sparkSession.createDataFrame([(*key, n) for key, n in blocks.items()], "piece int, part long, blocks long")
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    # A block meets itself wherever it meets another one.
+    pairs = F.filter(meets, lambda pair: pair != own * F.col("blocks") + own)
+    alone = F.array(F.lit(0).cast("long"))
+    return dealt.join(hot, ["piece", "part"], "left").select("fingerprint", "piece", "part", F.explode(F.coalesce(pairs, alone)).alias("block"))
+
+
+def link_fingerprints(prints: DataFrame, count: int, max_bits: int = MAX_BITS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """(node, label) links that connect all of `count` distinct `fingerprint`s within `max_bits`.
 
     A group returns a link from each fingerprint to the smallest it is connected with, not
@@ -145,7 +167,8 @@ def link_fingerprints(prints: DataFrame, count: int, max_bits: int = MAX_BITS) -
         linked = labels != np.arange(len(order))
         return pd.DataFrame({"node": own[linked], "label": own[labels[linked]]})
 
-    return dealt.groupBy("piece", "part").applyInPandas(links, "node long, label long")
+    most = max(hot_rows, HOT_TIMES * (count >> spread))
+    return split_hot_groups(dealt, most).groupBy("piece", "part", "block").applyInPandas(links, "node long, label long")
 
 
 def group_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -22,7 +22,7 @@ from pricetrail.llm.texts import fold, index_texts, text_function
 
 WINDOW = 6  # words looked at on each side of a hit
 QUOTED, REPORTED, DIRECTED = 0.4, 0.6, 1.2  # factors of a hit's weight
-MIN_STEM = 4
+MIN_STEM, MAX_STEM = 4, 12  # letters of a term
 STRONGEST = 2  # hits that make up a text's score
 LEAST_WEIGHT = 2.0  # log odds below which a hit says too little
 TOXIC = 0.5
@@ -160,34 +160,39 @@ class ToxicityModel:
         return [1 / (1 + np.exp(-np.clip(x, -30, 30)))]
 
 
-def learn_stems(texts: list[bytes], labels: np.ndarray, min_texts: int = 4, purity: float = 0.9, most: int = 300) -> list[str]:
-    """Beginnings of words that toxic texts use and others hardly do, shortest first.
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in range(MIN_STEM, min(len(word), MAX_STEM) + 1)]
+
+
+def learn_stems(texts: list[bytes], labels: np.ndarray, min_texts: int = 4, purity: float = 0.9) -> list[str]:
+    """Beginnings of words that toxic texts use and others hardly do, in order.
 
     Rates are compared per class, so the classes' sizes don't matter. A stem that starts
-    with an accepted one adds nothing and is left out.
+    with an accepted one adds nothing and is left out. A stem has at most MAX_STEM letters,
+    which find all longer words that begin with them; the number of stems has no limit.
     """
     toxic: Counter = Counter()
     sets = [{bare(w) for w in set(text.split())} for text in texts]
     for words, label in zip(sets, labels):
         if label:
-            toxic.update({w[:n] for w in words for n in range(MIN_STEM, min(len(w), 12) + 1)})
+            toxic.update({stem for w in words for stem in _beginnings(w)})
     known = {stem for stem, n in toxic.items() if n >= min_texts}
     other: Counter = Counter()
     for words, label in zip(sets, labels):
         if not label:
-            other.update({w[:n] for w in words for n in range(MIN_STEM, min(len(w), 12) + 1) if w[:n] in known})
+            other.update({stem for w in words for stem in _beginnings(w) if stem in known})
     n_toxic, n_other = max(1, labels.sum()), max(1, len(labels) - labels.sum())
     rate = {s: (toxic[s] / n_toxic) / (toxic[s] / n_toxic + (other[s] + 0.5) / n_other) for s in known}
-    chosen: list[str] = []
-    for stem in sorted((s for s in known if rate[s] >= purity), key=lambda s: (len(s), s)):
-        if not any(stem.startswith(c) for c in chosen):
-            chosen.append(stem)
     # The longest stem with the same texts reads better and is safer: idio -> idiot.
-    longest = {}
-    for stem in chosen:
-        same = [s for s in known if s.startswith(stem) and toxic[s] >= 0.97 * toxic[stem]]
-        longest[max(same, key=len)] = toxic[stem]
-    return sorted(sorted(longest, key=lambda s: (-longest[s], s))[:most])
+    longest: dict[str, str] = {}
+    for stem in sorted(known, key=lambda s: (len(s), s)):
+        chosen = next((b for b in _beginnings(stem) if b in longest), None)
+        if chosen is None:
+            if rate[stem] >= purity:
+                longest[stem] = stem
+        elif toxic[stem] >= 0.97 * toxic[chosen] and len(stem) > len(longest[chosen]):
+            longest[chosen] = stem
+    return sorted(longest.values())
 
 
 def train(texts: list[bytes], labels: list[int]) -> ToxicityModel:

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,20 @@ def test_scores_use_every_gram_of_a_large_corpus(spark, monkeypatch):
         assert np.isclose(got[i]["bits_per_byte"], -got[i]["score"] / np.log10(2) / len(coded))
 
 
+def test_a_branch_is_merged_while_it_is_read(monkeypatch):
+    """The counts that made-up tasks send for two branches, merged often or only at their ends."""
+    rng = np.random.default_rng(6)
+    packed = [(b, (rng.integers(0, 400, 300, dtype=np.uint64) << np.uint64(25) | np.uint64(b << 9)), rng.integers(1, 9, 300)) for b in (5, 7) for _ in range(40)]
+    columns = [pa.array([b for b, *_ in packed]), *(pa.array([x[k].tobytes() for x in packed], pa.binary()) for k in (1, 2))]
+    batch = pa.record_batch(columns, names=["branch", "grams", "counts"])
+    late, = lm_scoring._gather_branches([batch])
+    monkeypatch.setattr(lm_scoring, "_MERGE_AT", 500)
+    merges, merged = [], lm_scoring._merged
+    monkeypatch.setattr(lm_scoring, "_merged", lambda *x: merges.append(len(x[0][0])) or merged(*x))
+    early, = lm_scoring._gather_branches([batch])
+    assert early.equals(late) and len(merges) > 5 and max(merges) < 300 * 40
+
+
 def test_word_baseline_equals_direct_counting(documents):
     rows = documents.select("doc_id", "text", (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0).alias("out")).collect()
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
@@ -200,6 +215,33 @@ def test_toxicity_of_held_out_texts():
     assert ((model.score([make(b) for b in labels])[0] >= 0.5) == labels).mean() > 0.97
 
 
+def test_every_telling_term_is_learned():
+    """Made-up terms, far more than a short list would hold."""
+    terms = [f"{a}{b}{c}zzterm" for a in "abcdefgh" for b in "abcdefgh" for c in "abcdefgh"]
+    texts = [" ".join(terms[i::8]).encode() for i in range(8) for _ in range(4)] + [b"plain words only"] * 64
+    assert toxicity.learn_stems(texts, np.repeat([1, 0], [32, 64])) == sorted(terms)
+
+
+def test_a_large_family_of_near_copies_is_split(spark):
+    rng = np.random.default_rng(1)
+    seeds = rng.integers(0, 1 << 62, 3, dtype=np.uint64)
+    family = np.unique(np.concatenate([s ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64)) for s in seeds]))
+    prints = spark.createDataFrame([(int(x),) for x in family.view(np.int64)], "fingerprint long")
+    labels = np.arange(len(family))
+    i, j = np.triu_indices(len(family), 1)
+    near = np.bitwise_count(family[i] ^ family[j]) <= 4
+    simhash_dedup.merge_labels(labels, i[near], j[near])
+    expected = {frozenset(family[labels == k].view(np.int64).tolist()) for k in set(labels.tolist())}
+    for hot_rows in (40, 1 << 16):
+        # HOT_TIMES the average would hold them all, so the number of fingerprints is given as few.
+        links = simhash_dedup.link_fingerprints(prints, 1, hot_rows=hot_rows)
+        found = {}
+        for r in simhash_dedup.component_labels(links).collect():
+            found.setdefault(r["label"], set()).add(r["node"])
+        alone = set(family.view(np.int64).tolist()) - {n for c in found.values() for n in c}
+        assert {*map(frozenset, found.values()), *(frozenset([n]) for n in alone)} == expected
+
+
 def test_close_fingerprints_equal_all_pairs():
     rng = np.random.default_rng(0)
     seeds = rng.integers(0, 1 << 63, 30, dtype=np.uint64)
