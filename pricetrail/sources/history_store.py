@@ -186,6 +186,28 @@ def clear_days(spark: SparkSession, path: str, days: list) -> None:
         publish(spark, path, [(d, True, None, 0) for d in days])
 
 
+def merge_parts(spark: SparkSession, path: str, most: int = 1) -> dict:
+    """Gather each day that consists of more than `most` folders into one; returns {day: folders before}.
+
+    The rows stay the same, so days that the warehouse load has taken stay taken. Earlier
+    versions keep their folders. With no such day nothing is written. Raises, publishing
+    nothing, if the gathered rows are not as many as the log has for the day.
+    """
+    split = {day: parts for day, parts in day_folders(spark, path).items() if len(parts) > most}
+    if not split:
+        return {}
+    loaded = [day for day in split if day not in days_to_load(spark, path)]
+    run = stage_rows(read_history(spark, path, list(split)), path)
+    counts = _staged_days(spark, path, run)
+    wrong = [day for day, parts in split.items() if counts.get(day) != sum(rows for _, rows in parts)]
+    if wrong:
+        raise RuntimeError(f"merging would change the number of rows of {wrong}")
+    publish(spark, path, [(day, True, run, counts[day]) for day in split])
+    if loaded:
+        record_loaded(spark, path, loaded)
+    return {day: len(parts) for day, parts in split.items()}
+
+
 def restore_version(spark: SparkSession, path: str, version: int) -> int:
     """Publish a version with the rows of an earlier one, without copying any; returns its number."""
     if not 1 <= version <= latest_version(spark, path):

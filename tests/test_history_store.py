@@ -55,6 +55,33 @@ def test_a_source_is_appended_once(spark, workdir):
     assert store.read_history(spark, workdir).count() == 6
 
 
+def test_merging_parts_changes_no_version_and_no_noted_load(spark, workdir):
+    store.write_days(rows(spark, [*DAYS, None], "1.00"), workdir, [*DAYS, None])
+    store.append_rows(rows(spark, [DAYS[0], None], "2.00"), workdir, "batch 0")
+    store.append_rows(rows(spark, DAYS[:2], "2.00"), workdir, "batch 1")
+    store.record_loaded(spark, workdir, DAYS[:1])
+    before = [rows_of_spark(store.read_history(spark, workdir, version=v)) for v in (1, 2, 3)]
+    assert store.merge_parts(spark, workdir, most=2) == {DAYS[0]: 3}
+    assert store.merge_parts(spark, workdir) == {DAYS[1]: 2, None: 2}
+    assert store.merge_parts(spark, workdir) == {} and store.latest_version(spark, workdir) == 5
+    after = [rows_of_spark(store.read_history(spark, workdir, version=v)) for v in (1, 2, 3, 4, 5)]
+    assert after == [*before, before[2], before[2]] and len(before[2]) == 16
+    assert {len(parts) for parts in store.day_folders(spark, workdir).values()} == {1}
+    assert set(store.days_to_load(spark, workdir)) == {*DAYS[1:], None}
+    assert not store.append_rows(rows(spark, DAYS[:2], "2.00"), workdir, "batch 1")
+
+
+def test_a_merge_that_loses_rows_is_not_published(spark, workdir, monkeypatch):
+    assert store.merge_parts(spark, workdir) == {}
+    store.write_days(rows(spark, DAYS, "1.00"), workdir, DAYS)
+    store.append_rows(rows(spark, DAYS, "2.00"), workdir, "batch 0")
+    whole = store.stage_rows
+    monkeypatch.setattr(store, "stage_rows", lambda df, path: whole(df.where("date <> '2024-03-02' OR sale_price > 1"), path))
+    with pytest.raises(RuntimeError, match="number of rows"):
+        store.merge_parts(spark, workdir)
+    assert store.latest_version(spark, workdir) == 2 and store.read_history(spark, workdir).count() == 12
+
+
 def test_loaded_days_are_noted_until_they_change(spark, workdir):
     store.write_days(rows(spark, DAYS, "1.00"), workdir, DAYS)
     store.record_loaded(spark, workdir, DAYS[:2])
