@@ -152,7 +152,8 @@ def near_words(words: DataFrame) -> DataFrame:
 
     theirs = keys("prefix_keys").select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
     close = (F.abs(F.length("word") - F.length("other")) <= 1) & (F.levenshtein("word", "other", 1) == 1)
-    found = keys("pivot_keys").join(theirs, "key").where(close).select("word", "n", "other", "other_n")
+    # Spark takes the many keys for as small as the words, so it would broadcast them.
+    found = keys("pivot_keys").hint("merge").join(theirs, "key").where(close).select("word", "n", "other", "other_n")
     return found.union(found.select("other", "other_n", "word", "n")).distinct()
 
 
@@ -160,14 +161,14 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     """(word, root) for stored (word, form) links: the last word that each chain of forms leads to.
 
     Every round doubles the steps taken. Forms grow at least fivefold in frequency, so chains
-    are short and few rounds are needed.
+    are short and few rounds are needed. Links grow with the vocabulary, so they are never broadcast.
     """
     spark = forms.sparkSession
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         path = scratch_path(spark, "word-roots")
-        roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).write.parquet(path)
+        roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).write.parquet(path)
         stored = spark.read.parquet(path)
         roots = stored.select("word", "root")
         if stored.where("moved").isEmpty():
@@ -195,6 +196,6 @@ def group_spellings(docs: DataFrame, times: int = 5) -> DataFrame:
     ).write.parquet(formed)
     variants = spark.read.parquet(formed)
     roots = follow_forms(variants.where("form IS NOT NULL"))
-    return variants.join(roots, "word", "left").select(
+    return variants.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -189,3 +189,10 @@ def test_spelling_variants_equal_comparing_all_words(spark):
 
 def test_no_documents_have_no_spellings(spark):
     assert spelling_variants.group_spellings(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_keys_of_words_are_never_broadcast(spark, workdir):
+    spark.createDataFrame([("letter", 9), ("lettre", 5), ("lettér", 5)], "word string, n long").write.parquet(f"{workdir}/words")
+    near = spelling_variants.near_words(spark.read.parquet(f"{workdir}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r["word"], r["other"]) for r in near.collect()} == {("letter", "lettér"), ("lettér", "letter")}
