@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.casts import (
@@ -146,19 +146,18 @@ def history_vs_warehouse_diff(history: DataFrame, warehouse: DataFrame, keys=WAR
     )
 
 
+def with_conflict(rows: DataFrame, keys=WAREHOUSE_KEY) -> DataFrame:
+    """Rows without exact repeats, with conflict = true where several share a key (NULL equals NULL)."""
+    return rows.withColumn("conflict", F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+
+
 def warehouse_key_repair(warehouse: DataFrame, keys=WAREHOUSE_KEY) -> DataFrame:
     """Warehouse rows with exact repeats reduced to one copy; keys whose copies disagree
-    keep all their distinct rows and are flagged conflict = true."""
-    distinct_rows = warehouse.distinct()
-    per_key = distinct_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-    renamed = per_key.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_versions")
-    cond = None
-    for k in keys:
-        c = distinct_rows[k].eqNullSafe(renamed[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return distinct_rows.join(renamed, cond).select(
-        *HISTORY_COLUMNS, (F.col("_versions") > 1).alias("conflict")
-    )
+    keep all their distinct rows and are flagged conflict = true.
+
+    Rows are gathered by key once, for both steps.
+    """
+    return with_conflict(warehouse.select(*HISTORY_COLUMNS).repartition(*keys).distinct(), keys)
 
 
 QUARANTINE_CHECKS = [

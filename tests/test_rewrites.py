@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.operators.quality import warehouse_key_repair
 from pricetrail.plans import load, load_sql, refresh
 from pricetrail.schemas import HISTORY, WAREHOUSE
 from pricetrail.sources import history_store
@@ -72,3 +73,14 @@ def test_history_repair_rewrites_only_days_with_repeats(spark, workdir):
     before = rows_of_spark(marked)
     assert rows_of_spark(refresh.repair_history_at(spark, workdir)[0]) == before
     assert history_store.latest_version(spark, workdir) == 2
+
+
+def shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_keys_are_repaired_with_one_shuffle(spark, workdir):
+    rows = made_up(spark, [("a", DAYS[0], 1), ("a", DAYS[0], 1), ("b", DAYS[0], 1), ("b", DAYS[0], 2), (None, DAYS[0], 1)], WAREHOUSE)
+    repaired = warehouse_key_repair(rows)
+    assert shuffles(repaired) == 1
+    assert sorted((r["deal_id"] or "", int(r["sale_price"]), r["conflict"]) for r in repaired.collect()) == [("", 1, False), ("a", 1, False), ("b", 1, True), ("b", 2, True)]
