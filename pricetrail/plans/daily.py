@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.casts import utc_date
-from pricetrail.operators import history as history_ops
 from pricetrail.plans import capture, refresh
 from pricetrail.plans.load import rows_to_insert
 from pricetrail.schemas import WAREHOUSE_KEY
+from pricetrail.session import scratch_path
 from pricetrail.sources import feed, history_store
 from pricetrail.sources.warehouse import Target, loaded_keys_for
 
@@ -24,25 +24,22 @@ SUMMARY_SCHEMA = "day date, step string, item string, status string, rows bigint
 def load_clean_rows(spark: SparkSession, incoming: DataFrame, target: Target, quarantine_path: str, keys=WAREHOUSE_KEY):
     """Insert new keys once; rows whose key is NULL or repeated are quarantined, not loaded.
 
-    Returns (inserted, quarantined) row counts.
+    Returns (inserted, quarantined) row counts. The new rows are gathered by key once and set
+    aside before anything is written, so the load inserts exactly the rows that were checked.
     """
     loaded = loaded_keys_for(spark, target, incoming, keys)
-    rows = rows_to_insert(incoming, loaded, keys).checkpoint(eager=True)
-    bad_keys = history_ops.key_violations(rows, keys).select(*keys)
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(bad_keys[k])
-        cond = c if cond is None else cond & c
-    bad = rows.join(bad_keys, cond, "left_semi")
-    good = rows.join(bad_keys, cond, "left_anti")
-    n_bad = bad.count()
-    if n_bad:
+    no_key = F.array_contains(F.array(*(F.col(k).isNull() for k in keys)), True)
+    bad = no_key | (F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1)
+    aside = scratch_path(spark, "rows-to-load")
+    rows_to_insert(incoming, loaded, keys).withColumn("bad", bad).write.parquet(aside)
+    rows = spark.read.parquet(aside)
+    counts = {r["bad"]: r["count"] for r in rows.groupBy("bad").count().collect()}
+    if counts.get(True):
         # Still-unloaded keys come back every run; overwriting their days keeps one copy.
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(quarantine_path)
-    n_good = good.count()
-    if n_good:
-        target.append(good)
-    return n_good, n_bad
+        rows.where("bad").drop("bad").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(quarantine_path)
+    if counts.get(False):
+        target.append(rows.where("NOT bad").drop("bad"))
+    return counts.get(False, 0), counts.get(True, 0)
 
 
 def daily_run_at(spark: SparkSession, day: dt.date, responses: DataFrame, feed_tables: tuple, paths: dict) -> DataFrame:

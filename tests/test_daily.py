@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from pricetrail.plans import daily
-from pricetrail.schemas import DEAL_FEED, FEED_RESPONSES, GAME_LOOKUPS, STORE_CATALOG
+from pricetrail.schemas import DEAL_FEED, FEED_RESPONSES, GAME_LOOKUPS, HISTORY, STORE_CATALOG
 from pricetrail.sources import history_store
 from pricetrail.sources.warehouse import Target
 
@@ -42,3 +42,19 @@ def test_day_completed_after_a_later_day_is_kept_and_loaded(spark, workdir):
     assert {r["date"] for r in history_store.read_history(spark, paths["history"]).collect()} == days
     assert {r["date"] for r in paths["target"].read(spark).collect()} == days
     assert history_store.days_to_load(spark, paths["history"]) == []
+
+
+def test_rows_are_checked_once_before_they_are_loaded(spark, workdir, monkeypatch):
+    plans, append = [], Target.append
+
+    def noted(target, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(target, rows)
+
+    monkeypatch.setattr(Target, "append", noted)
+    target, day = Target(path=os.path.join(workdir, "warehouse")), dt.date(2024, 5, 1)
+    keys = spark.createDataFrame([("a", day), ("b", day), ("b", day), (None, day)], "deal_id string, date date")
+    rows = keys.select(*((F.col(f.name) if f.name in keys.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in HISTORY.fields))
+    assert daily.load_clean_rows(spark, rows, target, os.path.join(workdir, "bad")) == (1, 3)
+    assert [r["deal_id"] for r in target.read(spark).collect()] == ["a"]
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
