@@ -27,3 +27,33 @@ def test_forecast_has_one_row_per_game(spark, sf001):
     assert f.count() == f.select("game_id").distinct().count()
     assert games.join(f, "game_id", "left_anti").count() == 0
     assert f.where((F.col("p_deep_discount") < 0) | (F.col("p_deep_discount") > 1)).count() == 0
+
+
+def test_offers_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    first = dt.date(2024, 1, 1)
+    rows = [(f"g{g}", first + dt.timedelta(day), float(60 * (day // 5 % 2) + g), 10 + g) for g in range(6) for day in range(40) if (g + day) % 7]
+    priced = spark.createDataFrame(rows, "game_id string, date date, discount_pct double, sale_price int")
+    history = spark.createDataFrame([], "game_id string, date date, original_price int, sale_price int")
+    games = spark.createDataFrame([], "game_id string, date date, cheapest_price_ever int")
+    found = forecast.next_sale_forecast(priced.mapInPandas(note, priced.schema), history, games).collect()
+    assert len(found) == 6 and seen.value == len(rows)
+
+
+def test_days_without_an_offer_are_filled(spark):
+    day = lambda d: dt.date(2024, 3, d)
+    daily = spark.createDataFrame([("a", day(1), 5.0), ("a", day(4), 6.0), ("b", day(3), 7.0), ("c", day(6), 8.0)], "game_id string, date date, best double")
+    got = {(r["game_id"], r["date"].day): r["best"] for r in forecast.captured_game_days(daily).collect()}
+    assert got == {("a", 1): 5.0, ("a", 3): None, ("a", 4): 6.0, ("a", 6): None, ("b", 3): 7.0, ("b", 4): None, ("b", 6): None, ("c", 6): 8.0}
+
+
+def test_fewer_offer_columns_hold_the_same_values(spark, odd):
+    feed, columns = tables.deal_feed(spark, odd), ["game_id", "date", "discount_pct", "sale_price"]
+    few, all_columns = offers.daily_offers(feed, columns), offers.daily_offers(feed).select(columns)
+    assert few.exceptAll(all_columns).isEmpty() and all_columns.exceptAll(few).isEmpty()
