@@ -89,3 +89,11 @@ def test_loaded_days_are_noted_until_they_change(spark, workdir):
     store.append_rows(rows(spark, DAYS[:1], "2.00"), workdir, "more")
     store.clear_days(spark, workdir, DAYS[2:])
     assert store.days_to_load(spark, workdir) == DAYS[:1]
+
+
+def test_merging_reads_the_load_log_once(spark, workdir, monkeypatch):
+    store.write_days(rows(spark, DAYS, "1.00"), workdir, DAYS)
+    store.append_rows(rows(spark, DAYS, "2.00"), workdir, "batch 0")
+    reads, read = [], store.days_to_load
+    monkeypatch.setattr(store, "days_to_load", lambda *args: reads.append(args) or read(*args))
+    assert store.merge_parts(spark, workdir) == dict.fromkeys(DAYS, 2) and len(reads) == 1
