@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators import forecast, offers, snapshot
 from pricetrail.operators.history import import_legacy_history
 from pricetrail.plans import analytics
+from pricetrail.schemas import DEAL_FEED
 from pricetrail.sources import tables
 
 
@@ -53,7 +54,15 @@ def test_days_without_an_offer_are_filled(spark):
     assert got == {("a", 1): 5.0, ("a", 3): None, ("a", 4): 6.0, ("a", 6): None, ("b", 3): 7.0, ("b", 4): None, ("b", 6): None, ("c", 6): 8.0}
 
 
-def test_fewer_offer_columns_hold_the_same_values(spark, odd):
-    feed, columns = tables.deal_feed(spark, odd), ["game_id", "date", "discount_pct", "sale_price"]
-    few, all_columns = offers.daily_offers(feed, columns), offers.daily_offers(feed).select(columns)
-    assert few.exceptAll(all_columns).isEmpty() and all_columns.exceptAll(few).isEmpty()
+def test_fewer_offer_columns_hold_the_same_values(spark):
+    day, at = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 9)
+    made = [
+        (day, at, "d1", "g1", "s2", "10.00", "5.00"), (day, at, "d1", "g2", "s1", "10.00", "5.00"), (day, at, "d1", None, "s1", None, "5.00"),
+        (day, at, "d2", None, "s1", None, "7.00"), (day, at + dt.timedelta(hours=1), "d2", "g3", "s1", "9.00", "1.00"), (day, at, None, "g4", "s1", "9.00", "1.00"),
+    ]
+    rows = spark.createDataFrame(made, "capture_day date, ingested_at timestamp, deal_id string, game_id string, store_id string, normal_price string, sale_price string")
+    feed = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in DEAL_FEED.fields])
+    columns = ["game_id", "date", "discount_pct", "sale_price"]
+    few = sorted(map(str, offers.daily_offers(feed, columns).collect()))
+    assert few == sorted(map(str, offers.daily_offers(feed).select(columns).collect()))
+    assert len(few) == 2 and "game_id='g2'" in few[0]
