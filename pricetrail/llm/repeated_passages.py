@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ COMMON = 10_000  # occurrences of a string in runs with crowded names
 PIECE_BYTES = 128 << 10  # hashed at a time, so that the hashes stay in a processor's cache
 FILTER_BITS = 27  # of the fixed-size filter of names that occur again
 BITMAP_BITS = 15  # of one of Spark's bitmaps, which together make up the filter
+UNCUT_ROWS = 1000  # documents without a repeat that are finished at a time
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -59,6 +61,11 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _spread(least: np.ndarray) -> np.ndarray:
+    """Names from least hashes. Those are small numbers, whose leading bits alone would tell few of them apart."""
+    return least * np.uint64(_BASE)
+
+
 def named_runs(texts: list[bytes], width: int = WIDTH, wanted: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of `width` bytes with one name: text, first and last start in it, name, and
     whether the run may repeat a string within itself. With the filter `wanted`, only strings whose probes it
@@ -94,14 +101,14 @@ def _runs_of_piece(texts: list[bytes], width: int, wanted: bytes | None) -> tupl
         kept = hopeful[begins]
         begins, ends, again = begins[kept], ends[kept], again[kept]
     texts_of_runs = text_of[begins]
-    return texts_of_runs, at[begins] - base[texts_of_runs], at[ends] - base[texts_of_runs], names[begins], again
+    return texts_of_runs, at[begins] - base[texts_of_runs], at[ends] - base[texts_of_runs], _spread(names[begins]), again
 
 
 def _probes_pass(hashed: np.ndarray, width: int, wanted: bytes) -> np.ndarray:
     """For each string of `width` bytes whether the filter lets the names of all PROBE-byte strings in it through."""
     names = _least_in_window(hashed, PROBE - GRAM + 1)
     begins = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-    missing = np.repeat(~_passes(names[begins], wanted), np.diff(np.append(begins, len(names))))
+    missing = np.repeat(~_passes(_spread(names[begins]), wanted), np.diff(np.append(begins, len(names))))
     total = np.concatenate([[0], np.cumsum(missing)])
     inside = width - PROBE + 1
     return total[inside:] == total[:-inside]
@@ -135,13 +142,14 @@ def _passes(names: np.ndarray, wanted: bytes) -> np.ndarray:
     return (np.frombuffer(wanted, np.uint8)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _found_runs(texts: list[bytes], probes: bytes, names_wanted: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Text, start, name, bytes and digest of each run that may be repeated, or of those whose name the second filter lets through."""
-    text, begin, end, names, _ = named_runs(texts, WIDTH, probes)
+def _found_runs(texts: list[bytes], probes: bytes, names_wanted: bytes | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+    """Text, start, name, bytes and digest of each run that may be repeated, or of those whose name the second filter
+    lets through, and whether it may repeat a string within itself."""
+    text, begin, end, names, again = named_runs(texts, WIDTH, probes)
     hit = np.flatnonzero(_passes(names, names_wanted)) if names_wanted else np.arange(len(names))
     runs = [texts[t][b : e + WIDTH] for t, b, e in zip(text[hit].tolist(), begin[hit].tolist(), end[hit].tolist())]
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs)).view(np.int64)
-    return text[hit], begin[hit], names[hit].view(np.int64), runs, digests
+    return text[hit], begin[hit], names[hit].view(np.int64), runs, digests, again[hit]
 
 
 def _covered(marks: np.ndarray) -> tuple[list[int], list[int]]:
@@ -200,13 +208,13 @@ def _strings(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return run, start, hashed
 
 
-def crowded_names(distinct: DataFrame, shards: int) -> set[int]:
-    """Names whose distinct runs are too many for one shard. They are looked for in overfull shards only."""
-    most = CROWDED_SHARDS * SHARD_BYTES
-    crowded = lambda runs, key: [r[0] for r in runs.groupBy(key.alias("key")).agg(F.sum("length").alias("size")).where(F.col("size") > most).collect()]
-    shard = F.pmod("name", F.lit(shards))
-    full = crowded(distinct, shard)
-    return set(crowded(distinct.where(shard.isin(full)), F.col("name"))) if full else set()
+def searched_names(distinct: DataFrame) -> DataFrame:
+    """Names under which a string may be repeated that no copy of its whole run shows, with the bytes of their distinct runs.
+
+    A name with a single run is none of them, unless the run may repeat a string within itself.
+    """
+    names = distinct.groupBy("name").agg(F.sum("n").alias("n"), F.min("copies").alias("copies"), F.sum("length").alias("length"))
+    return names.where("n > 1 and copies = 1").select("name", "length")
 
 
 def remove_stretches(text: bytes, begins: list[int], ends: list[int]) -> tuple[bytes, int, int]:
@@ -224,19 +232,22 @@ def remove_stretches(text: bytes, begins: list[int], ends: list[int]) -> tuple[b
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [x or b"" for x in batch["text"].cast(pa.binary()).to_pylist()]
-        left = [remove_stretches(t, b or [], e or []) for t, b, e in zip(texts, batch["begins"].to_pylist(), batch["ends"].to_pylist())]
-        yield pa.record_batch(
-            [
-                batch["doc_id"],
-                pa.array(list(map(len, texts)), pa.int64()),
-                pa.array([r for _, r, _ in left], pa.int64()),
-                pa.array([s for *_, s in left], pa.int64()),
-                pa.array([hashlib.sha256(k).hexdigest() for k, *_ in left], pa.string()),
-                pa.array([k for k, *_ in left], pa.binary()),
-            ],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
-        )
+        at = 0
+        for texts in text_slices(batch["text"]):
+            rows = batch.slice(at, len(texts))
+            at += len(texts)
+            left = [remove_stretches(t, b or [], e or []) for t, b, e in zip(texts, rows["begins"].to_pylist(), rows["ends"].to_pylist())]
+            yield pa.record_batch(
+                [
+                    rows["doc_id"],
+                    pa.array(list(map(len, texts)), pa.int64()),
+                    pa.array([r for _, r, _ in left], pa.int64()),
+                    pa.array([s for *_, s in left], pa.int64()),
+                    pa.array([hashlib.sha256(k).hexdigest() for k, *_ in left], pa.string()),
+                    pa.array([k for k, *_ in left], pa.binary()),
+                ],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+            )
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -256,27 +267,30 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column(1)):
-                text, start, name, runs, digest = _found_runs(texts, again.value)
+                text, start, name, runs, digest, repeats = _found_runs(texts, again.value)
                 rows = batch.column(0).take(pa.array(text + at))
-                rest = [pa.array(x) for x in (start, np.fromiter(map(len, runs), np.int64, len(runs)), name, digest)]
-                yield pa.record_batch([rows, *rest], names=["row", "start", "length", "name", "digest"])
+                rest = [pa.array(x) for x in (start, np.fromiter(map(len, runs), np.int64, len(runs)), name, digest, 1 + repeats)]
+                yield pa.record_batch([rows, *rest], names=["row", "start", "length", "name", "digest", "n"])
                 at += len(texts)
 
     path = scratch_path(spark, "runs")
-    docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long").write.parquet(path)
+    docs.select("row", "text").mapInArrow(list_runs, "row long, start long, length long, name long, digest long, n long").write.parquet(path)
     runs = spark.read.parquet(path)
     path = scratch_path(spark, "distinct-runs")
     grouped = runs.groupBy("name", "digest")
-    grouped.agg(F.count(F.lit(1)).alias("copies"), F.max("length").alias("length"), F.min("row").alias("row")).write.parquet(path)
+    grouped.agg(F.count(F.lit(1)).alias("copies"), F.sum("n").alias("n"), F.max("length").alias("length"), F.min("row").alias("row")).write.parquet(path)
     distinct = spark.read.parquet(path)
-    alone, size = _name_filter(distinct.where("copies = 1"), "length")
-    single = spark.sparkContext.broadcast(alone)
+    path = scratch_path(spark, "searched-names")
+    searched_names(distinct).write.parquet(path)
+    to_search = spark.read.parquet(path)
+    bits, size = _name_filter(to_search, "length")
+    searched = spark.sparkContext.broadcast(bits)
     shards = 1 + size // SHARD_BYTES
     # One document sends each run that has copies, told by a filter over run and document together.
     sender = F.col("digest").bitwiseXOR(F.xxhash64("row")).alias("name")
     senders = spark.sparkContext.broadcast(_name_filter(distinct.select(sender, "copies"), "copies")[0])
 
-    crowded = crowded_names(distinct, shards)
+    crowded = {r[0] for r in to_search.where(F.col("length") > CROWDED_SHARDS * SHARD_BYTES).select("name").collect()}
 
     def own_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[tuple[int, int], bytes]]:
         """For each slice, the runs that these documents are to send, by name and digest."""
@@ -285,7 +299,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             rows = np.array([xxhash.xxh64_intdigest(row.to_bytes(8, "little"), 42) for row in batch.column(0).to_pylist()], np.uint64)
             at = 0
             for texts in text_slices(batch.column(1)):
-                text, _, name, found, digest = _found_runs(texts, again.value, single.value)
+                text, _, name, found, digest, _ = _found_runs(texts, again.value, searched.value)
                 sends = _passes(digest.view(np.uint64) ^ rows[text + at], senders.value)
                 at += len(texts)
                 keys = zip(name.tolist(), digest.tolist())
@@ -315,9 +329,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 yield pa.record_batch(list(map(pa.array, (name[run], digest[run], start, hashed.view(np.int64)))), names=["name", "digest", "begin", "string"])
 
     sent = docs.select("row", "text").mapInArrow(send_runs, "shard long, names array<long>, digests array<long>, lengths binary, contents binary")
-    searched = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
+    sorted_runs = sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(_mark, "name long, digest long, begins array<long>, ends array<long>")
     whole = distinct.where("copies > 1").select("name", "digest", F.array(F.lit(0).cast("long")).alias("begins"), F.array("length").alias("ends"))
-    marked = whole.union(searched)
+    marked = whole.union(sorted_runs)
     if crowded:
         path = scratch_path(spark, "strings")
         docs.select("row", "text").mapInArrow(send_strings, "name long, digest long, begin long, string long").write.parquet(path)
@@ -341,10 +355,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         return pa.array(_passes(rows.to_numpy(zero_copy_only=False).view(np.uint64), cut.value))
 
     may_be_cut.__annotations__ = {"rows": pa.Array, "return": pa.Array}
-    joins = F.arrow_udf(may_be_cut, "boolean")(F.xxhash64("row"))
-    nothing = F.lit(None).cast("array<long>")
-    uncut = docs.where(~joins).select("doc_id", "text", nothing.alias("begins"), nothing.alias("ends"))
-    joined = docs.where(joins).join(stretches, "row", "left").select("doc_id", "text", "begins", "ends")
+
+    def finish_uncut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents that the join leaves out. They are told here, as a filter before would keep a second Python process."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, UNCUT_ROWS):
+                rows = batch.slice(at, UNCUT_ROWS)
+                rows = rows.filter(pc.invert(may_be_cut(rows["key"])))
+                nothing = pa.nulls(rows.num_rows, pa.list_(pa.int64()))
+                yield from _finish(iter([pa.record_batch([rows["doc_id"], rows["text"], nothing, nothing], names=["doc_id", "text", "begins", "ends"])]))
+
+    key = F.xxhash64("row")
+    joined = docs.where(F.arrow_udf(may_be_cut, "boolean")(key)).join(stretches, "row", "left").select("doc_id", "text", "begins", "ends")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return joined.union(uncut).mapInArrow(_finish, schema)
+    return joined.mapInArrow(_finish, schema).union(docs.select("doc_id", "text", key.alias("key")).mapInArrow(finish_uncut, schema))

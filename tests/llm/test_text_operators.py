@@ -321,6 +321,24 @@ def test_a_line_in_very_many_texts_does_not_fill_one_shard(spark, tmp_path, monk
     _assert_repeats_removed(spark.read.parquet(path))
 
 
+def test_few_other_names_pass_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FILTER_BITS", 20)
+    rng = np.random.default_rng(3)
+    names, others = (repeated_passages.named_runs([rng.bytes(700_000)], repeated_passages.PROBE)[3] for _ in range(2))
+    rows = spark.createDataFrame([(n, 1) for n in names.view(np.int64).tolist()], "name long, n long")
+    bits, total = repeated_passages._name_filter(rows, "n")
+    assert total == len(names) > 10_000
+    assert repeated_passages._passes(names, bits).all()
+    assert repeated_passages._passes(others, bits).mean() < 0.05
+
+
+def test_only_runs_that_may_repeat_are_searched(spark):
+    columns = "name long, digest long, copies long, n long, length long"
+    rows = [(1, 1, 1, 1, 210), (2, 1, 1, 2, 220), (3, 1, 1, 1, 230), (3, 2, 2, 2, 240), (4, 1, 2, 2, 250), (5, 1, 1, 1, 260), (5, 2, 1, 1, 270)]
+    searched = repeated_passages.searched_names(spark.createDataFrame(rows, columns))
+    assert _rows(searched, "name", "length") == [(2, 220), (3, 470), (5, 530)]
+
+
 def test_token_ids_equal_the_library_and_decode_to_the_text(stored):
     encode = byte_bpe.word_encoder(byte_bpe.read_ranks(byte_bpe.default_vocabulary()))
     expected = sorted(((r["doc_id"], encode(r["text"] or ""), r["text"] or "") for r in stored.collect()), key=repr)
